@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rxfield.functions.calendar import month_start
 from rxfield.functions.nulls import text_or_zero
-from rxfield.operators.enrich import ENRICHED_COLUMNS, hcp_interaction_summary
+from rxfield.operators.enrich import ENRICHED_COLUMNS, ENRICHED_SALES_SQL, hcp_interaction_summary
 
 TOTAL = "decimal(25,2)"
 
@@ -182,3 +182,8 @@ SELECT min(coalesce(sale_amount, 0)) AS min_amount, max(coalesce(sale_amount, 0)
        CAST(count(*) AS BIGINT) AS n_rows
 FROM sales_data
 """
+
+PREVIEW_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY sale_id, sale_amount) AS INTEGER) AS row_pos, *
+FROM ({ENRICHED_SALES_SQL}) e ORDER BY sale_id, sale_amount LIMIT 5
+"""

@@ -1,12 +1,16 @@
 """SQL statements of what each deterministic query returns, for DuckDB over the raw tables.
 
 Each statement lives beside its query's code; this module only gathers them by query
-name, for tests and for anyone checking a result with another engine.
+name, for tests and for anyone checking a result with another engine. Queries whose
+result is open (the forest, the hold-out membership, the bootstrap band) or that depend
+on stored row order have no statement.
 """
 
 from __future__ import annotations
 
-from rxfield.operators import enrich, reports
+from rxfield.operators import engagement, enrich, features, forest, insights, milestones, quality, reports
+from rxfield.sources import tables
+from rxfield.streaming import aggregates, ingest
 
 
 def oracle_queries() -> dict[str, str]:
@@ -21,5 +25,38 @@ def oracle_queries() -> dict[str, str]:
         "engaged_hcps": reports.ENGAGED_HCPS_SQL,
         "rep_performance": reports.REP_PERFORMANCE_SQL,
         "top_reps": reports.TOP_REPS_SQL,
+        "preview_rows": reports.PREVIEW_ROWS_SQL,
         "target_range": reports.TARGET_RANGE_SQL,
+        "engagement_correlation": engagement.ENGAGEMENT_CORRELATION_SQL,
+        "engagement_trend": engagement.ENGAGEMENT_TREND_SQL,
+        "engagement_correlation_by_specialty": engagement.ENGAGEMENT_CORRELATION_BY_SPECIALTY_SQL,
+        "territory_drivers": engagement.TERRITORY_DRIVERS_SQL,
+        "interaction_type_mix": insights.INTERACTION_TYPE_MIX_SQL,
+        "rep_interaction_activity": insights.REP_INTERACTION_ACTIVITY_SQL,
+        "engaged_hcps_without_sales": insights.ENGAGED_HCPS_WITHOUT_SALES_SQL,
+        "hcp_territory_mismatch": insights.HCP_TERRITORY_MISMATCH_SQL,
+        "territory_segment_mix": insights.TERRITORY_SEGMENT_MIX_SQL,
+        "monthly_interaction_trend": insights.MONTHLY_INTERACTION_TREND_SQL,
+        "territory_realignment": insights.TERRITORY_REALIGNMENT_SQL,
+        "targeted_hcp_engagement": insights.TARGETED_HCP_ENGAGEMENT_SQL,
+        "product_focus": insights.PRODUCT_FOCUS_SQL,
+        "monthly_sales_by_area": insights.MONTHLY_SALES_BY_AREA_SQL,
+        "specialty_sales": insights.SPECIALTY_SALES_SQL,
+        "rep_region_sales": insights.REP_REGION_SALES_SQL,
+        "validation_report": quality.VALIDATION_REPORT_SQL,
+        "primary_key_check": quality.PRIMARY_KEY_CHECK_SQL,
+        "foreign_key_check": quality.FOREIGN_KEY_CHECK_SQL,
+        "not_null_check": quality.NOT_NULL_CHECK_SQL,
+        "type_conformance": quality.TYPE_CONFORMANCE_SQL,
+        "table_shapes": tables.TABLE_SHAPES_SQL,
+        "typed_sales_scan": tables.TYPED_SALES_SCAN_SQL,
+        "scan_or_empty": tables.SCAN_INTERACTIONS_SQL,
+        "expand_milestones": milestones.EXPAND_MILESTONES_SQL,
+        "journey_bottlenecks": milestones.JOURNEY_BOTTLENECKS_SQL,
+        "category_codes": features.CATEGORY_CODES_SQL,
+        "model_features": features.MODEL_FEATURES_SQL,
+        "territory_mean_baseline": forest.TERRITORY_MEAN_BASELINE_SQL,
+        "streaming_monthly_sales": aggregates.STREAMING_MONTHLY_SALES_SQL,
+        "streaming_interaction_summary": enrich.HCP_INTERACTION_SUMMARY_SQL,
+        "streaming_sales_ingest": ingest.STREAMING_SALES_INGEST_SQL,
     }
