@@ -80,51 +80,59 @@ def engagement_trend_band(
     each point by a Poisson(1) count drawn from a hash of the seed, the replicate and
     the HCP id, which makes the band repeatable and independent of partitioning.
     Per replicate only five weighted sums are kept, so the shuffle carries at most
-    ``n_boot + 1`` rows per task.
+    ``n_boot + 1`` rows per task. The sums are exact decimals (counts and cents), so
+    the result is the same bit for bit however the points are partitioned.
     """
-    x = F.col("total_interactions").cast("double")
-    y = F.col("total_sales").cast("double")
+    x = F.col("total_interactions").cast("decimal(20,0)")
+    y = F.col("total_sales").cast("decimal(25,2)")
     reps = F.explode(F.sequence(F.lit(0), F.lit(n_boot))).alias("b")
     weighted = points.select("hcp_id", x.alias("x"), y.alias("y"), reps)
     w = F.when(F.col("b") == 0, F.lit(1)).otherwise(_poisson1(_uniform(seed, F.col("b"), F.col("hcp_id"))))
-    weighted = weighted.withColumn("w", w.cast("double")).where(F.col("w") > 0)
+    weighted = weighted.withColumn("w", w.cast("decimal(5,0)")).where(F.col("w") > 0)
+    wx = F.col("w") * F.col("x")
     sums = weighted.groupBy("b").agg(
         F.sum("w").alias("sw"),
-        F.sum(F.col("w") * F.col("x")).alias("sx"),
+        F.sum(wx).alias("sx"),
         F.sum(F.col("w") * F.col("y")).alias("sy"),
-        F.sum(F.col("w") * F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("w") * F.col("x") * F.col("y")).alias("sxy"),
-        F.min("x").alias("xmin"),
-        F.max("x").alias("xmax"),
+        F.sum(wx * F.col("x")).alias("sxx"),
+        F.sum(wx * F.col("y")).alias("sxy"),
+        F.min("x").cast("double").alias("xmin"),
+        F.max("x").cast("double").alias("xmax"),
     )
-    sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("sw")
-    sxy_c = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("sw")
+    den = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
+    num = F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")
+    slope = F.when(den > 0, num.cast("double") / den.cast("double"))
     fits = sums.select(
         "b",
         "xmin",
         "xmax",
-        F.when(sxx_c > 0, sxy_c / sxx_c).alias("slope"),
-        "sx",
-        "sy",
-        "sw",
-    ).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("sw"))
+        slope.alias("slope"),
+        F.col("sw").cast("double").alias("sw"),
+        ((F.col("sy").cast("double") - slope * F.col("sx").cast("double")) / F.col("sw").cast("double")).alias(
+            "intercept"
+        ),
+    )
     # The replicate table has n_boot + 1 rows, so one window over all of it is small.
     everything = Window.partitionBy()
+
+    def of_data(c: str) -> Column:
+        return F.max(F.when(F.col("b") == 0, F.col(c))).over(everything)
+
     base = fits.select(
         "b",
         "slope",
         "intercept",
-        F.max(F.when(F.col("b") == 0, F.col("xmin"))).over(everything).alias("gx_min"),
-        F.max(F.when(F.col("b") == 0, F.col("xmax"))).over(everything).alias("gx_max"),
-        F.max(F.when(F.col("b") == 0, F.col("slope"))).over(everything).alias("b_slope"),
-        F.max(F.when(F.col("b") == 0, F.col("intercept"))).over(everything).alias("b_intercept"),
-        F.max(F.when(F.col("b") == 0, F.col("sw"))).over(everything).alias("n_points"),
+        of_data("xmin").alias("gx_min"),
+        of_data("xmax").alias("gx_max"),
+        of_data("slope").alias("b_slope"),
+        of_data("intercept").alias("b_intercept"),
+        of_data("sw").alias("n_points"),
     ).where(F.col("b_slope").isNotNull() & (F.col("n_points") >= 2))
     step = (F.col("gx_max") - F.col("gx_min")) / F.lit(grid - 1)
-    at_grid = base.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("x_index")
-    ).withColumn("x", F.when(F.col("x_index") == grid - 1, F.col("gx_max")).otherwise(F.col("gx_min") + step * F.col("x_index")))
-    at_grid = at_grid.withColumn("value", F.col("intercept") + F.col("slope") * F.col("x"))
+    at_grid = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("x_index"))
+    at_grid = at_grid.withColumn(
+        "x", F.when(F.col("x_index") == grid - 1, F.col("gx_max")).otherwise(F.col("gx_min") + step * F.col("x_index"))
+    ).withColumn("value", F.col("intercept") + F.col("slope") * F.col("x"))
     tail = (1.0 - level) / 2.0
     band = (
         at_grid.where((F.col("b") > 0) & F.col("slope").isNotNull())
@@ -132,7 +140,7 @@ def engagement_trend_band(
         .agg(
             F.first("x").alias("x"),
             F.first(F.col("b_intercept") + F.col("b_slope") * F.col("x")).alias("fit"),
-            F.percentile("value", F.array(F.lit(tail), F.lit(1.0 - tail))).alias("q"),
+            F.percentile("value", [tail, 1.0 - tail]).alias("q"),
         )
     )
     return band.select(
