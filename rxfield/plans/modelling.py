@@ -75,6 +75,13 @@ def _app_id(spark: SparkSession) -> str:
         return str(id(spark))
 
 
+def _parallelism(spark: SparkSession) -> int:
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def forest_run(spark: SparkSession, tables_dir: str, params: ForestParams = ForestParams()) -> ForestRun:
     """Fits (or reuses, within this application) the forest for a folder of tables."""
     key = (_app_id(spark), tables_dir, params)
@@ -93,7 +100,8 @@ def _fit(spark: SparkSession, tables_dir: str, params: ForestParams) -> ForestRu
     split_path = f"{run_dir}/split"
     _split(spark.read.parquet(table_path)).write.parquet(split_path)
     split = spark.read.parquet(split_path)
-    train = split.where(~F.col("is_test"))
+    # Training passes over the rows once per tree level; spread them over every core.
+    train = split.where(~F.col("is_test")).repartition(_parallelism(spark))
     test = split.where(F.col("is_test"))
     model = forest.fit_forest(train, params)
     model.write().save(f"{run_dir}/forest")
