@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Hash buckets used by the exact hold-out; the bucket table never exceeds this many rows.
-HOLDOUT_BUCKETS_BITS = 16
+HOLDOUT_BUCKETS_BITS = 18
 
 
 def _offsets(counts: DataFrame, bucket: str) -> DataFrame:
@@ -41,17 +41,28 @@ def number_in_stored_order(df: DataFrame, start: int | Column = 0, name: str = "
     return numbered.drop("_before", "_first")
 
 
-def exact_holdout(df: DataFrame, share: float = 0.2, seed: int = 42, name: str = "is_test") -> DataFrame:
+def exact_holdout(
+    df: DataFrame,
+    share: float = 0.2,
+    seed: int = 42,
+    name: str = "is_test",
+    position: tuple[str, str] | None = None,
+) -> DataFrame:
     """Flags exactly ceil(share * n) rows, chosen by a seeded hash of each row's values.
 
-    Rows are ordered by ``xxhash64(seed, all columns)``; the lowest ranks are held out.
+    Rows are ordered by ``xxhash64(seed, all value columns)``; the lowest are held out.
     The order depends only on the values, so the choice repeats for the same data and
-    seed under any partitioning. Identical rows hash alike and are interchangeable, so
-    which copy falls on which side does not change the result. Only the one bucket that
-    straddles the cut is ranked row by row.
+    seed under any partitioning. Identical rows hash alike and are interchangeable.
+
+    Only the hash bucket that straddles the cut is looked at more closely, and there
+    copies collapse first: the bucket is counted per distinct hash, and only the one
+    hash value that straddles the cut has some of its copies taken. Those copies are
+    numbered by their stored ``position`` (file, row) - per file, never all together -
+    so even a group of copies holding much of the table is numbered in parallel.
+    Without ``position`` they are numbered by one window per hash value.
     """
-    cols = [F.col(c) for c in df.columns]
-    h = F.xxhash64(F.lit(seed), *cols)
+    value_cols = [c for c in df.columns if not position or c not in position]
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in value_cols])
     shift = 64 - HOLDOUT_BUCKETS_BITS
     hashed = df.withColumn("_h", h).withColumn("_bucket", F.shiftright(F.col("_h"), shift))
     counts = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -68,10 +79,36 @@ def exact_holdout(df: DataFrame, share: float = 0.2, seed: int = 42, name: str =
     # At most 2**HOLDOUT_BUCKETS_BITS rows: a proven bound for the broadcast.
     tagged = hashed.join(F.broadcast(plan.select("_bucket", "_state", "_need")), "_bucket", "inner")
     whole = tagged.where(F.col("_state") != "cut").withColumn(name, F.col("_state") == "all")
+
     cut = tagged.where(F.col("_state") == "cut")
-    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy("_h", *cols))
-    cut = cut.withColumn(name, rank <= F.col("_need"))
-    return whole.unionByName(cut).drop("_h", "_bucket", "_state", "_need")
+    # One row per distinct hash of the cut bucket; copies collapse in the partial aggregate.
+    per_hash = cut.groupBy("_h").agg(F.count(F.lit(1)).alias("_c"), F.first("_need").alias("_need"))
+    running = Window.orderBy("_h").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_hash = per_hash.withColumn("_before_h", F.sum("_c").over(running) - F.col("_c")).withColumn(
+        "_take", F.greatest(F.lit(0), F.least(F.col("_c"), F.col("_need") - F.col("_before_h")))
+    )
+    cut = cut.join(per_hash.select("_h", "_c", "_take"), "_h", "inner")
+    settled = cut.where((F.col("_take") == 0) | (F.col("_take") == F.col("_c"))).withColumn(
+        name, F.col("_take") > 0
+    )
+    split = cut.where((F.col("_take") > 0) & (F.col("_take") < F.col("_c")))
+    if position:
+        file_col, row_col = position
+        per_file = split.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n"))
+        offsets = _offsets(per_file, file_col).select(file_col, "_before")
+        in_file = F.row_number().over(Window.partitionBy(file_col).orderBy(row_col))
+        split = split.join(offsets, file_col, "inner").withColumn(
+            name, F.col("_before") + in_file <= F.col("_take")
+        ).drop("_before")
+    else:
+        in_group = F.row_number().over(Window.partitionBy("_h").orderBy(*[F.col(c) for c in value_cols]))
+        split = split.withColumn(name, in_group <= F.col("_take"))
+    helper = ["_h", "_bucket", "_state", "_need", "_c", "_take"]
+    return (
+        whole.drop(*helper)
+        .unionByName(settled.drop(*helper))
+        .unionByName(split.drop(*helper))
+    )
 
 
 def _ratio(share: float) -> tuple[int, int]:

@@ -43,7 +43,12 @@ def model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split(table: DataFrame) -> DataFrame:
-    return keys.exact_holdout(table, share=TEST_SHARE, seed=SPLIT_SEED)
+    """The exact hold-out of a written model table, using each row's stored position."""
+    positioned = table.select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+    split = keys.exact_holdout(positioned, share=TEST_SHARE, seed=SPLIT_SEED, position=("_file", "_row"))
+    return split.drop("_file", "_row")
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:

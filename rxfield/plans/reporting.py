@@ -7,6 +7,7 @@ report needs, with their declared schema, and leave the plan lazy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxfield.operators import enrich, reports
 from rxfield.session import new_run_dir
@@ -65,8 +66,29 @@ def top_reps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_reps(rep_performance(spark, tables_dir))
 
 
-def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.preview_rows(enriched(SalesTables(spark, tables_dir)))
+def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The first enriched rows by sale id and amount.
+
+    The first ``n`` sales are picked before enriching (a per-task top-n, then a merge),
+    and only their HCPs' interactions and their territories' segments are summarised,
+    so the preview never enriches the whole table.
+    """
+    t = SalesTables(spark, tables_dir)
+    amount = F.coalesce(F.col("sale_amount"), F.lit(0).cast("decimal(15,2)"))
+    head = t.sales.orderBy(F.col("sale_id"), amount).limit(n)
+    # head has at most n rows, a proven bound for the broadcasts.
+    hcps_in_head = F.broadcast(head.select("hcp_id").distinct())
+    territories_in_head = F.broadcast(head.select("territory_id").distinct())
+    wide = enrich.enrich_sales(
+        head,
+        t.products,
+        t.sales_reps,
+        t.territories,
+        t.hcps,
+        t.interactions.join(hcps_in_head, "hcp_id", "left_semi"),
+        t.segments.join(territories_in_head, "territory_id", "left_semi"),
+    )
+    return reports.preview_rows(wide, n)
 
 
 def target_range(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,3 +94,22 @@ def test_forest_finds_planted_signal(spark):
     lo, hi = train.agg(F.min("label"), F.max("label")).first()
     p = preds.agg(F.min("predicted"), F.max("predicted")).first()
     assert lo <= p[0] and p[1] <= hi
+
+
+@pytest.mark.parametrize("copies,others", [(1000, 0), (500, 500), (300, 700)])
+def test_holdout_with_a_huge_group_of_copies(spark, tmp_path, copies, others):
+    # One repeated row holds a large share of the table; with no other rows the cut
+    # necessarily falls inside that group of copies.
+    rows = [(7, 1.0)] * copies + [(i, float(i % 5)) for i in range(others)]
+    path = str(tmp_path / "t")
+    spark.createDataFrame(rows, "sale_id bigint, label double").repartition(6).write.parquet(path)
+    table = spark.read.parquet(path).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+    got = keys.exact_holdout(table, position=("_file", "_row")).drop("_file", "_row")
+    assert got.count() == 1000
+    assert got.where("is_test").count() == 200
+    again = keys.exact_holdout(spark.createDataFrame(rows, "sale_id bigint, label double").repartition(3))
+    a = sorted(map(tuple, got.where("is_test").groupBy("sale_id", "label").count().collect()))
+    b = sorted(map(tuple, again.where("is_test").groupBy("sale_id", "label").count().collect()))
+    assert a == b
