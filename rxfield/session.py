@@ -8,7 +8,6 @@ job never overwrites or deletes what another run left behind.
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import time
 import uuid
@@ -81,7 +80,13 @@ def build_session(master: str | None = None, app_name: str = "rxfield", **conf:
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        # Shuffle partitions of about 128 MB after coalescing; enough initial partitions
+        # that a large fact shuffle never starts with oversized tasks.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Dimensions (products, territories, representatives) join by broadcast up to
+        # this estimated size; beyond it Spark falls back to a shuffle join.
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
@@ -94,6 +99,3 @@ def build_session(master: str | None = None, app_name: str = "rxfield", **conf:
 def path_join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
 
-
-def env_or(name: str, default: str) -> str:
-    return os.environ.get(name, default)
