@@ -46,7 +46,10 @@ def run_analysis(spark: SparkSession, tables_dir: str, out_dir: str) -> list[tup
     write("top_reps", reports.top_reps(performance))
     run = forest_run(spark, tables_dir)
     write("model_metrics", forest.regression_metrics(run.predictions))
-    importances = write("feature_importances", forest.feature_importances(spark, run.model))
+    if run.model is None:
+        importances = write("feature_importances", spark.createDataFrame([], forest.IMPORTANCE_SCHEMA))
+    else:
+        importances = write("feature_importances", forest.feature_importances(spark, run.model))
     write("top_features", forest.top_features(importances))
     lo_hi = reports.target_range(wide).first()
     write("actual_vs_predicted", forest.actual_vs_predicted(run.predictions, (lo_hi[0], lo_hi[1])))

@@ -60,10 +60,12 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class ForestRun:
+    """One fitted forest and its outputs; ``model`` is None when there were no training rows."""
+
     run_dir: str
     params: ForestParams
     split: DataFrame
-    model: RandomForestRegressionModel
+    model: RandomForestRegressionModel | None
     predictions: DataFrame
     train_rows: int
     test_rows: int
@@ -105,6 +107,12 @@ def _fit(spark: SparkSession, tables_dir: str, params: ForestParams) -> ForestRu
     split_path = f"{run_dir}/split"
     _split(spark.read.parquet(table_path)).write.parquet(split_path)
     split = spark.read.parquet(split_path)
+    counts = {r["is_test"]: r["count"] for r in split.groupBy("is_test").count().collect()}
+    train_rows, test_rows = counts.get(False, 0), counts.get(True, 0)
+    if train_rows == 0:
+        # Nothing to learn from: no forest, and typed empty predictions.
+        empty = spark.createDataFrame([], forest.PREDICTION_SCHEMA)
+        return ForestRun(run_dir, params, split, None, empty, 0, test_rows)
     # Training passes over the rows once per tree level; spread them over every core.
     train = split.where(~F.col("is_test")).repartition(_parallelism(spark))
     test = split.where(F.col("is_test"))
@@ -112,17 +120,14 @@ def _fit(spark: SparkSession, tables_dir: str, params: ForestParams) -> ForestRu
     model.write().save(f"{run_dir}/forest")
     pred_path = f"{run_dir}/predictions"
     forest.predict(model, test).write.parquet(pred_path)
-    predictions = spark.read.parquet(pred_path)
-    counts = split.groupBy("is_test").count().collect()
-    by_flag = {r["is_test"]: r["count"] for r in counts}
-    return ForestRun(
-        run_dir, params, split, model, predictions, by_flag.get(False, 0), by_flag.get(True, 0)
-    )
+    return ForestRun(run_dir, params, split, model, spark.read.parquet(pred_path), train_rows, test_rows)
 
 
 def forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row describing the fitted forest and where it is saved."""
     run = forest_run(spark, tables_dir)
+    if run.model is None:
+        return spark.createDataFrame([], forest.FOREST_SUMMARY_SCHEMA)
     rows = forest.forest_summary(run.model, run.params, run.train_rows, f"{run.run_dir}/forest")
     return spark.createDataFrame(rows, forest.FOREST_SUMMARY_SCHEMA)
 
@@ -136,7 +141,10 @@ def model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forest.feature_importances(spark, forest_run(spark, tables_dir).model)
+    model = forest_run(spark, tables_dir).model
+    if model is None:
+        return spark.createDataFrame([], forest.IMPORTANCE_SCHEMA)
+    return forest.feature_importances(spark, model)
 
 
 def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:

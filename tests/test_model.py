@@ -113,3 +113,18 @@ def test_holdout_with_a_huge_group_of_copies(spark, tmp_path, copies, others):
     a = sorted(map(tuple, got.where("is_test").groupBy("sale_id", "label").count().collect()))
     b = sorted(map(tuple, again.where("is_test").groupBy("sale_id", "label").count().collect()))
     assert a == b
+
+
+def test_empty_sales_skip_training(spark, odd, tmp_path):
+    # A folder whose sales table has no rows: every model job returns typed, empty results.
+    from rxfield.sources.tables import read_table
+    from rxfield.schemas import TABLES
+
+    folder = tmp_path / "tables"
+    for t in TABLES:
+        df = read_table(spark, odd, t.name)
+        (df.limit(0) if t.name == "sales_data" else df).write.parquet(str(folder / f"{t.name}.parquet"))
+    run = modelling.sale_amount_model(spark, str(folder)).first()
+    assert run["train_rows"] == 0 and run["test_rows"] == 0 and run["r2"] is None
+    assert modelling.feature_importances(spark, str(folder)).count() == 0
+    assert modelling.forest_predictions(spark, str(folder)).count() == 0
