@@ -251,6 +251,51 @@ def rep_reach_approx(sales: DataFrame, sales_reps: DataFrame, rsd: float = 0.01)
     return per_rep.join(sales_reps.select("sales_rep_id"), "sales_rep_id", "left_semi")
 
 
+def sales_weekday_profile(sales: DataFrame) -> DataFrame:
+    """Sales per day of week (Monday 0 to Sunday 6): rows, exact total and mean amount.
+
+    The day of week is one of the model's features; this shows how sales spread over it.
+    Rows without a date are left out; NULL amounts count as 0.
+    """
+    from rxfield.functions.calendar import day_of_week
+
+    amount = F.coalesce(F.col("sale_amount"), F.lit(0).cast("decimal(15,2)"))
+    return (
+        sales.where(F.col("sale_date").isNotNull())
+        .groupBy(day_of_week("sale_date").alias("sale_day_of_week"))
+        .agg(
+            F.count(F.lit(1)).alias("n_sales"),
+            F.sum(amount).cast(TOTAL).alias("total_sales"),
+            (F.sum(amount).cast("double") / F.count(F.lit(1))).alias("avg_sale_amount"),
+        )
+        .orderBy("sale_day_of_week")
+    )
+
+
+def sale_resend_audit(sales: DataFrame) -> DataFrame:
+    """Per month of the first version of a sale id: how sales arrived.
+
+    For every sale_id: its stored rows, its distinct versions (rows differing anywhere),
+    and so whether it was re-sent unchanged or amended. One row per month of the
+    sale id's earliest non-null date (NULL when it has none): sale ids, rows, exact
+    re-sent rows (rows beyond the first of each version) and amended sale ids (more than
+    one version). Copies collapse in the first, partial aggregation.
+    """
+    cols = sales.columns
+    versions = sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    per_id = versions.groupBy("sale_id").agg(
+        F.sum("_copies").alias("_rows"),
+        F.count(F.lit(1)).alias("_versions"),
+        F.min("sale_date").alias("_first_date"),
+    )
+    return per_id.groupBy(month_start("_first_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_sale_ids"),
+        F.sum("_rows").cast("bigint").alias("n_rows"),
+        F.sum(F.col("_rows") - F.col("_versions")).cast("bigint").alias("n_resent_rows"),
+        F.count_if(F.col("_versions") > 1).alias("n_amended_ids"),
+    )
+
+
 INTERACTION_TYPE_MIX_SQL = """
 SELECT interaction_type, CAST(count(*) AS BIGINT) AS n_interactions,
        CAST(count(DISTINCT hcp_id) AS BIGINT) AS n_hcps,
@@ -367,3 +412,22 @@ SELECT coalesce(r.region_assigned, '0') AS region_assigned,
        CAST(count(*) AS BIGINT) AS n_sales, CAST(count(DISTINCT coalesce(s.sales_rep_id, 0)) AS BIGINT) AS n_reps
 FROM sales_data s LEFT JOIN sales_reps r ON s.sales_rep_id = r.sales_rep_id GROUP BY 1
 """
+
+SALES_WEEKDAY_PROFILE_SQL = """
+SELECT CAST(isodow(sale_date) - 1 AS INTEGER) AS sale_day_of_week, CAST(count(*) AS BIGINT) AS n_sales,
+       CAST(sum(coalesce(sale_amount, 0)) AS DECIMAL(25,2)) AS total_sales,
+       CAST(sum(coalesce(sale_amount, 0)) AS DOUBLE) / count(*) AS avg_sale_amount
+FROM sales_data WHERE sale_date IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+SALE_RESEND_AUDIT_SQL = """
+WITH v AS (SELECT sale_id, product_id, sales_rep_id, territory_id, hcp_id, sale_amount, sale_date,
+                  count(*) AS copies
+           FROM sales_data GROUP BY ALL),
+     i AS (SELECT sale_id, sum(copies) AS n_rows, count(*) AS versions, min(sale_date) AS first_date
+           FROM v GROUP BY sale_id)
+SELECT CAST(date_trunc('month', first_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS n_sale_ids,
+       CAST(sum(n_rows) AS BIGINT) AS n_rows, CAST(sum(n_rows - versions) AS BIGINT) AS n_resent_rows,
+       CAST(count(*) FILTER (WHERE versions > 1) AS BIGINT) AS n_amended_ids
+FROM i GROUP BY 1
+"""

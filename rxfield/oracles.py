@@ -43,6 +43,8 @@ def oracle_queries() -> dict[str, str]:
         "monthly_sales_by_area": insights.MONTHLY_SALES_BY_AREA_SQL,
         "specialty_sales": insights.SPECIALTY_SALES_SQL,
         "rep_region_sales": insights.REP_REGION_SALES_SQL,
+        "sales_weekday_profile": insights.SALES_WEEKDAY_PROFILE_SQL,
+        "sale_resend_audit": insights.SALE_RESEND_AUDIT_SQL,
         "validation_report": quality.VALIDATION_REPORT_SQL,
         "primary_key_check": quality.PRIMARY_KEY_CHECK_SQL,
         "foreign_key_check": quality.FOREIGN_KEY_CHECK_SQL,

@@ -94,3 +94,11 @@ def rep_region_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rep_reach_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SalesTables(spark, tables_dir)
     return insights.rep_reach_approx(t.sales, t.sales_reps)
+
+
+def sales_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.sales_weekday_profile(SalesTables(spark, tables_dir).sales)
+
+
+def sale_resend_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.sale_resend_audit(SalesTables(spark, tables_dir).sales)
