@@ -87,6 +87,12 @@ def build_session(master: str | None = None, app_name: str = "rxfield", **conf:
         # Dimensions (products, territories, representatives) join by broadcast up to
         # this estimated size; beyond it Spark falls back to a shuffle join.
         "spark.sql.autoBroadcastJoinThreshold": "64m",
+        # Per-HCP streaming state grows with the HCP dimension: keep it in RocksDB, off
+        # the JVM heap, with incremental checkpoints.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
