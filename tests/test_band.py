@@ -75,3 +75,17 @@ def test_statistics_fixture(spark):
     flat = spark.createDataFrame([(1, 1.0, 2), (2, 5.0, 2)], "hcp_id bigint, total_sales double, total_interactions bigint")
     assert engagement.engagement_correlation(flat).first()["correlation"] is None
     assert engagement.engagement_trend(flat).first()["slope"] is None
+
+
+def test_band_on_the_tables_within_exact_bootstrap(spark, sf001):
+    from rxfield.plans import insights
+
+    band = insights.engagement_trend_band(spark, sf001).orderBy("x_index").collect()
+    pts = insights._points(insights.SalesTables(spark, sf001)).collect()
+    x = np.array([float(r["total_interactions"]) for r in pts])
+    y = np.array([float(r["total_sales"]) for r in pts])
+    grid = np.array([r["x"] for r in band])
+    q = _exact_percentiles(x, y, grid)
+    for i, r in enumerate(band):
+        assert q[1][i] <= r["lower"] <= q[5][i]
+        assert q[95][i] <= r["upper"] <= q[99][i]
