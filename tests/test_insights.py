@@ -37,3 +37,21 @@ def test_matches_sql(spark, request, which, name, sql):
     tables_dir = request.getfixturevalue(which)
     got = getattr(jobs, name)(spark, tables_dir)
     assert_same_rows(got, duck_for(tables_dir).execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_rep_reach_estimates_within_bounds(spark, request, which):
+    from pyspark.sql import functions as F
+
+    from rxfield.plans import reporting
+
+    tables_dir = request.getfixturevalue(which)
+    approx = jobs.rep_reach_approx(spark, tables_dir)
+    exact = reporting.rep_performance(spark, tables_dir)
+    joined = approx.join(exact, "sales_rep_id")
+    assert joined.count() == exact.count() == approx.count()
+    err_p = F.abs(F.col("approx_products") - F.col("total_products_sold")) / F.col("total_products_sold")
+    err_h = F.abs(F.col("approx_hcps") - F.col("total_hcps_engaged")) / F.col("total_hcps_engaged")
+    r = joined.agg(F.max(err_p), F.avg(err_p), F.max(err_h), F.avg(err_h)).first()
+    assert r[0] <= 0.10 and r[2] <= 0.10 and r[1] <= 0.03 and r[3] <= 0.03
+    assert joined.where(approx.total_sales != exact.total_sales).count() == 0
