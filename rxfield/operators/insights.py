@@ -272,6 +272,40 @@ def sales_weekday_profile(sales: DataFrame) -> DataFrame:
     )
 
 
+def rep_territory_coverage(sales: DataFrame, sales_reps: DataFrame, territories: DataFrame) -> DataFrame:
+    """Per known representative with sales: territories sold into and sales outside the assigned region.
+
+    A sale is outside when both the representative's assigned region and the geographic
+    area of the sale's territory are known and differ as stored. Sales are reduced to one
+    row per (representative, territory) before the territory join.
+    """
+    per_pair = (
+        sales.where(F.col("sales_rep_id").isNotNull())
+        .groupBy("sales_rep_id", "territory_id")
+        .agg(F.count(F.lit(1)).alias("n"), money_sum().alias("amount"))
+    )
+    reps = sales_reps.select("sales_rep_id", "region_assigned")
+    areas = territories.select("territory_id", "geographic_area")
+    pairs = per_pair.join(reps, "sales_rep_id", "inner").join(areas, "territory_id", "left")
+    known = F.col("region_assigned").isNotNull() & F.col("geographic_area").isNotNull()
+    outside = known & (F.col("region_assigned") != F.col("geographic_area"))
+    return (
+        pairs.groupBy("sales_rep_id")
+        .agg(
+            F.count(F.col("territory_id")).alias("n_territories"),
+            F.sum("n").alias("n_sales"),
+            F.sum(F.when(known, F.col("n")).otherwise(0)).alias("n_region_known"),
+            F.sum(F.when(outside, F.col("n")).otherwise(0)).alias("n_outside_region"),
+            F.coalesce(F.sum(F.when(outside, F.col("amount"))), F.lit(0)).cast(TOTAL).alias("amount_outside_region"),
+        )
+        .withColumn(
+            "share_outside_region",
+            F.when(F.col("n_region_known") > 0, F.col("n_outside_region") / F.col("n_region_known")),
+        )
+        .drop("n_region_known")
+    )
+
+
 def sale_resend_audit(sales: DataFrame) -> DataFrame:
     """Per month of the first version of a sale id: how sales arrived.
 
@@ -431,3 +465,20 @@ SELECT CAST(date_trunc('month', first_date) AS DATE) AS month, CAST(count(*) AS
        CAST(count(*) FILTER (WHERE versions > 1) AS BIGINT) AS n_amended_ids
 FROM i GROUP BY 1
 """
+
+REP_TERRITORY_COVERAGE_SQL = """
+WITH s AS (SELECT s.sales_rep_id, s.territory_id, coalesce(s.sale_amount, 0) AS amount,
+                  r.region_assigned, t.geographic_area
+           FROM sales_data s JOIN sales_reps r ON s.sales_rep_id = r.sales_rep_id
+           LEFT JOIN territories t ON s.territory_id = t.territory_id)
+SELECT sales_rep_id, CAST(count(DISTINCT territory_id) AS BIGINT) AS n_territories,
+       CAST(count(*) AS BIGINT) AS n_sales,
+       CAST(count(*) FILTER (WHERE region_assigned <> geographic_area) AS BIGINT) AS n_outside_region,
+       CAST(coalesce(sum(amount) FILTER (WHERE region_assigned <> geographic_area), 0) AS DECIMAL(25,2))
+         AS amount_outside_region,
+       CASE WHEN count(*) FILTER (WHERE region_assigned IS NOT NULL AND geographic_area IS NOT NULL) > 0
+            THEN CAST(count(*) FILTER (WHERE region_assigned <> geographic_area) AS DOUBLE)
+                 / count(*) FILTER (WHERE region_assigned IS NOT NULL AND geographic_area IS NOT NULL) END
+         AS share_outside_region
+FROM s GROUP BY sales_rep_id
+"""

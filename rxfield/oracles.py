@@ -45,6 +45,7 @@ def oracle_queries() -> dict[str, str]:
         "rep_region_sales": insights.REP_REGION_SALES_SQL,
         "sales_weekday_profile": insights.SALES_WEEKDAY_PROFILE_SQL,
         "sale_resend_audit": insights.SALE_RESEND_AUDIT_SQL,
+        "rep_territory_coverage": insights.REP_TERRITORY_COVERAGE_SQL,
         "validation_report": quality.VALIDATION_REPORT_SQL,
         "primary_key_check": quality.PRIMARY_KEY_CHECK_SQL,
         "foreign_key_check": quality.FOREIGN_KEY_CHECK_SQL,

@@ -102,3 +102,8 @@ def sales_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sale_resend_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.sale_resend_audit(SalesTables(spark, tables_dir).sales)
+
+
+def rep_territory_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return insights.rep_territory_coverage(t.sales, t.sales_reps, t.territories)

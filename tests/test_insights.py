@@ -28,6 +28,7 @@ CASES = [
     ("rep_region_sales", insights.REP_REGION_SALES_SQL),
     ("sales_weekday_profile", insights.SALES_WEEKDAY_PROFILE_SQL),
     ("sale_resend_audit", insights.SALE_RESEND_AUDIT_SQL),
+    ("rep_territory_coverage", insights.REP_TERRITORY_COVERAGE_SQL),
 ]
 
 
