@@ -1,12 +1,14 @@
 """The enriched sales table: one row per sale with every attribute the reports and model use.
 
 Plan shape: interaction and patient facts are aggregated to one row per HCP and per
-territory *before* they are joined, so the joins never multiply sales. Dimensions are
-joined on the sale's own keys with left joins. Small dimensions become broadcast joins
-(Spark's size check on the scan, or adaptive execution at runtime); the HCP dimension
-and the per-HCP summary both join on ``hcp_id``, so the sales side is shuffled by that
-key once and both joins reuse the partitioning. Adaptive skew handling splits the hot
-clinic group and the hot representative.
+territory *before* they are joined, so the joins never multiply sales. Each summary is
+first combined with its dimension (HCP attributes with the per-HCP interaction counts,
+territory attributes with the per-territory patient figures) by a full outer join of
+two tables keyed alike, which costs a dimension-sized shuffle. Sales then join each
+profile once, on the sale's own key, with left joins: four joins of the fact instead of
+six. Every fact join has shuffled inputs on both sides (or a broadcast), so adaptive
+execution can split a hot key's partition, such as the clinic group holding a large
+share of sales, and broadcast the profiles that turn out small.
 """
 
 from __future__ import annotations
@@ -150,13 +152,13 @@ def enrich_sales(
         "clinic_location_state",
         "primary_territory_id",
     )
+    hcp_profile = hcp.join(hcp_interaction_summary(interactions), "hcp_id", "full_outer")
+    territory_profile = terr.join(territory_patient_summary(segments), "territory_id", "full_outer")
     wide = (
         sales.join(prod, "product_id", "left")
-        .join(terr, "territory_id", "left")
         .join(reps, "sales_rep_id", "left")
-        .join(hcp, "hcp_id", "left")
-        .join(hcp_interaction_summary(interactions), "hcp_id", "left")
-        .join(territory_patient_summary(segments), "territory_id", "left")
+        .join(territory_profile, "territory_id", "left")
+        .join(hcp_profile, "hcp_id", "left")
     )
     wide = with_calendar(wide)
     return zero_fill(wide.select(*ENRICHED_COLUMNS), keep=("sale_date", "launch_date"))
