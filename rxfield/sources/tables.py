@@ -42,7 +42,8 @@ def read_with_position(spark: SparkSession, tables_dir: str, name: str) -> DataF
     )
 
 
-def _is_missing(err: AnalysisException) -> bool:
+def is_missing_table_error(err: AnalysisException) -> bool:
+    """True when a read failed only because the path does not exist."""
     cond = ""
     for getter in ("getCondition", "getErrorClass"):
         try:
@@ -80,7 +81,7 @@ def scan_or_empty(
         df.schema  # resolves the path now, so a missing table shows here
         return df
     except AnalysisException as err:
-        if not (fallback and _is_missing(err)):
+        if not (fallback and is_missing_table_error(err)):
             raise
         log.warning("table %s not found under %s; using an empty table", name, tables_dir)
         if scan_log is not None:
