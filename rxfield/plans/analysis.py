@@ -44,7 +44,7 @@ def run_analysis(spark: SparkSession, tables_dir: str, out_dir: str) -> list[tup
     write("engagement_trend", engagement.engagement_trend(points))
     performance = write("rep_performance", reports.rep_performance(wide, reps))
     write("top_reps", reports.top_reps(performance))
-    run = forest_run(spark, tables_dir)
+    run = forest_run(spark, tables_dir, enriched_table=wide)
     write("model_metrics", forest.regression_metrics(run.predictions))
     if run.model is None:
         importances = write("feature_importances", spark.createDataFrame([], forest.IMPORTANCE_SCHEMA))

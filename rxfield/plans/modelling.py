@@ -89,21 +89,36 @@ def _parallelism(spark: SparkSession) -> int:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def forest_run(spark: SparkSession, tables_dir: str, params: ForestParams = ForestParams()) -> ForestRun:
-    """Fits (or reuses, within this application) the forest for a folder of tables."""
+def forest_run(
+    spark: SparkSession,
+    tables_dir: str,
+    params: ForestParams = ForestParams(),
+    enriched_table: DataFrame | None = None,
+) -> ForestRun:
+    """Fits (or reuses, within this application) the forest for a folder of tables.
+
+    ``enriched_table`` may pass the already written enriched sales of the same folder,
+    so the model table is built from it instead of enriching again.
+    """
     key = (_app_id(spark), tables_dir, params)
     with _LOCK:
         run = _RUNS.get(key)
         if run is None:
-            run = _fit(spark, tables_dir, params)
+            run = _fit(spark, tables_dir, params, enriched_table)
             _RUNS[key] = run
         return run
 
 
-def _fit(spark: SparkSession, tables_dir: str, params: ForestParams) -> ForestRun:
+def _fit(
+    spark: SparkSession, tables_dir: str, params: ForestParams, enriched_table: DataFrame | None
+) -> ForestRun:
     run_dir = new_run_dir(spark, "sale_amount_model")
     table_path = f"{run_dir}/model_table"
-    _model_table(SalesTables(spark, tables_dir)).write.parquet(table_path)
+    if enriched_table is None:
+        table = _model_table(SalesTables(spark, tables_dir))
+    else:
+        table = features.model_features(enriched_table, features.category_codes_of_enriched(enriched_table))
+    table.write.parquet(table_path)
     split_path = f"{run_dir}/split"
     _split(spark.read.parquet(table_path)).write.parquet(split_path)
     split = spark.read.parquet(split_path)

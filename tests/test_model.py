@@ -128,3 +128,13 @@ def test_empty_sales_skip_training(spark, odd, tmp_path):
     assert run["train_rows"] == 0 and run["test_rows"] == 0 and run["r2"] is None
     assert modelling.feature_importances(spark, str(folder)).count() == 0
     assert modelling.forest_predictions(spark, str(folder)).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_codes_from_enriched_equal_codes_from_dimensions(spark, request, which):
+    from rxfield.plans import reporting
+
+    tables_dir = request.getfixturevalue(which)
+    a = modelling.category_codes(spark, tables_dir)
+    b = features.category_codes_of_enriched(reporting.enriched_sales(spark, tables_dir))
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
