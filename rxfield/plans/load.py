@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,9 +99,46 @@ def load_batch(store: TargetStore, spec: TableSpec, batch: DataFrame) -> tuple:
     return (spec.name, n, "loaded", n, *counts)
 
 
-def load_batches(spark: SparkSession, store: TargetStore, batches: list[tuple[TableSpec, DataFrame]]) -> DataFrame:
-    """Loads batches in the given order (parents first) and reports each."""
-    rows = [load_batch(store, spec, batch) for spec, batch in batches]
+def dependency_levels(specs: list[TableSpec]) -> list[list[int]]:
+    """Positions of ``specs`` grouped so that every batch comes after the batches it references.
+
+    Batches in one level reference none of each other, so they can be checked and
+    written at the same time; a level starts only when the levels before it are done.
+    """
+    def related(a: TableSpec, b: TableSpec) -> bool:
+        return any(fk.parent == b.name for fk in a.foreign_keys) or any(fk.parent == a.name for fk in b.foreign_keys)
+
+    level: dict[int, int] = {}
+    for i, s in enumerate(specs):
+        # Any earlier batch this one references, or that references it, keeps its order.
+        earlier = [j for j in range(i) if related(s, specs[j])]
+        level[i] = 1 + max((level[j] for j in earlier), default=-1)
+    return [[i for i in range(len(specs)) if level[i] == k] for k in range(max(level.values(), default=-1) + 1)]
+
+
+def load_batches(
+    spark: SparkSession,
+    store: TargetStore,
+    batches: list[tuple[TableSpec, DataFrame]],
+    *,
+    concurrent: bool = True,
+) -> DataFrame:
+    """Loads batches parents first and reports each, in the given order.
+
+    Batches of one dependency level run as concurrent Spark jobs; the outcome is the
+    same as loading them one by one, since none of them references another.
+    """
+    specs = [spec for spec, _ in batches]
+    rows: list[tuple | None] = [None] * len(batches)
+    for level in dependency_levels(specs):
+        if concurrent and len(level) > 1:
+            with ThreadPoolExecutor(max_workers=len(level)) as pool:
+                done = {i: pool.submit(load_batch, store, *batches[i]) for i in level}
+                for i, future in done.items():
+                    rows[i] = future.result()
+        else:
+            for i in level:
+                rows[i] = load_batch(store, *batches[i])
     return spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
 

@@ -144,3 +144,29 @@ def test_empty_batch_is_skipped(spark, tmp_path):
     empty = spark.createDataFrame([], SPECS["products"].schema)
     r = load.load_batches(spark, store, [(SPECS["products"], empty)]).first()
     assert r["status"] == "skipped" and r["batch_rows"] == 0
+
+
+def test_dependency_levels_keep_every_reference_ordered():
+    specs = list(TABLES)
+    levels = load.dependency_levels(specs)
+    level_of = {i: k for k, level in enumerate(levels) for i in level}
+    assert sorted(level_of) == list(range(len(specs)))
+    for i, s in enumerate(specs):
+        for fk in s.foreign_keys:
+            j = [t.name for t in specs].index(fk.parent)
+            assert level_of[j] < level_of[i]
+    backwards = list(reversed(specs))
+    level_of = {i: k for k, level in enumerate(load.dependency_levels(backwards)) for i in level}
+    for i, s in enumerate(backwards):
+        for fk in s.foreign_keys:
+            j = [t.name for t in backwards].index(fk.parent)
+            assert level_of[i] < level_of[j]
+
+
+def test_concurrent_load_equals_one_by_one(spark, odd, tmp_path):
+    a = load.TargetStore(spark, str(tmp_path / "a"))
+    b = load.TargetStore(spark, str(tmp_path / "b"))
+    batches = [(t, load.read_batch(spark, odd, t)) for t in TABLES]
+    ra = [tuple(r) for r in load.load_batches(spark, a, batches, concurrent=True).collect()]
+    rb = [tuple(r) for r in load.load_batches(spark, b, batches, concurrent=False).collect()]
+    assert ra == rb
