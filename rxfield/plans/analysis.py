@@ -1,12 +1,15 @@
 """The whole analysis in one run: enrichment, reports, engagement statistics and the forest.
 
 The enriched table is written first and every report after it reads that written table,
-so the joins run once; each output is written as a table named after its job in a fresh
-run folder. A missing input table is an error.
+so the joins run once (the forest's model table is built from it too); each output is
+written as a table named after its job in a fresh run folder. A missing input table is
+an error.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,37 +26,71 @@ OUTPUTS_SCHEMA = T.StructType(
 
 
 def run_analysis(spark: SparkSession, tables_dir: str, out_dir: str) -> list[tuple[str, int]]:
-    """Runs every step, writing each output under ``out_dir``; returns (name, rows written)."""
+    """Runs every step, writing each output under ``out_dir``; returns (name, rows written).
+
+    The enriched table is written first. The report chains and the forest chain then run
+    as concurrent Spark jobs, since none reads another's output; the list comes back in a
+    fixed order.
+    """
     t = SalesTables(spark, tables_dir)
-    written: list[tuple[str, int]] = []
+    counts: dict[str, int] = {}
 
     def write(name: str, df: DataFrame) -> DataFrame:
         path = f"{out_dir}/{name}"
         df.write.parquet(path)
         back = spark.read.parquet(path)
-        written.append((name, back.count()))
+        counts[name] = back.count()
         return back
 
     wide = write("enriched_sales", enriched(t))
-    reps = t.sales_reps
-    write("monthly_sales_trend", reports.monthly_sales_trend(wide))
-    write("therapeutic_area_ranking", _area_ranking(wide))
-    engagement_sales = write("hcp_engagement_sales", _engagement_from_wide(wide))
-    points = write("engaged_hcps", reports.engaged_hcps(engagement_sales))
-    write("engagement_correlation", engagement.engagement_correlation(points))
-    write("engagement_trend", engagement.engagement_trend(points))
-    performance = write("rep_performance", reports.rep_performance(wide, reps))
-    write("top_reps", reports.top_reps(performance))
-    run = forest_run(spark, tables_dir, enriched_table=wide)
-    write("model_metrics", forest.regression_metrics(run.predictions))
-    if run.model is None:
-        importances = write("feature_importances", spark.createDataFrame([], forest.IMPORTANCE_SCHEMA))
-    else:
-        importances = write("feature_importances", forest.feature_importances(spark, run.model))
-    write("top_features", forest.top_features(importances))
-    lo_hi = reports.target_range(wide).first()
-    write("actual_vs_predicted", forest.actual_vs_predicted(run.predictions, (lo_hi[0], lo_hi[1])))
-    return written
+
+    def trend_and_areas() -> None:
+        write("monthly_sales_trend", reports.monthly_sales_trend(wide))
+        write("therapeutic_area_ranking", _area_ranking(wide))
+
+    def engagement_chain() -> None:
+        engagement_sales = write("hcp_engagement_sales", _engagement_from_wide(wide))
+        points = write("engaged_hcps", reports.engaged_hcps(engagement_sales))
+        write("engagement_correlation", engagement.engagement_correlation(points))
+        write("engagement_trend", engagement.engagement_trend(points))
+
+    def reps_chain() -> None:
+        performance = write("rep_performance", reports.rep_performance(wide, t.sales_reps))
+        write("top_reps", reports.top_reps(performance))
+
+    def model_chain() -> None:
+        run = forest_run(spark, tables_dir, enriched_table=wide)
+        write("model_metrics", forest.regression_metrics(run.predictions))
+        if run.model is None:
+            importances = write("feature_importances", spark.createDataFrame([], forest.IMPORTANCE_SCHEMA))
+        else:
+            importances = write("feature_importances", forest.feature_importances(spark, run.model))
+        write("top_features", forest.top_features(importances))
+        lo_hi = reports.target_range(wide).first()
+        write("actual_vs_predicted", forest.actual_vs_predicted(run.predictions, (lo_hi[0], lo_hi[1])))
+
+    chains = [model_chain, trend_and_areas, engagement_chain, reps_chain]
+    with ThreadPoolExecutor(max_workers=len(chains)) as pool:
+        for future in [pool.submit(chain) for chain in chains]:
+            future.result()
+    return [(name, counts[name]) for name in OUTPUTS]
+
+
+OUTPUTS = [
+    "enriched_sales",
+    "monthly_sales_trend",
+    "therapeutic_area_ranking",
+    "hcp_engagement_sales",
+    "engaged_hcps",
+    "engagement_correlation",
+    "engagement_trend",
+    "rep_performance",
+    "top_reps",
+    "model_metrics",
+    "feature_importances",
+    "top_features",
+    "actual_vs_predicted",
+]
 
 
 def _area_ranking(wide: DataFrame) -> DataFrame:
