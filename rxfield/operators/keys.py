@@ -4,18 +4,28 @@
 task. Both helpers here count rows per ordered bucket, take running totals over that
 small bucket table, and add each row's position inside its bucket. The bucket table is
 the only thing that crosses to every task, and its size is bounded by construction
-(one row per input file, or a fixed number of hash buckets).
+(one row per input file, or a bounded number of hash buckets).
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Hash buckets used by the exact hold-out; the bucket table never exceeds this many rows.
-HOLDOUT_BUCKETS_BITS = 18
+# Hash buckets of the exact hold-out: about this many rows per bucket, and at most
+# 2**MAX_BUCKET_BITS buckets, so the bucket table stays small enough to broadcast.
+ROWS_PER_BUCKET = 1000
+MIN_BUCKET_BITS = 8
+MAX_BUCKET_BITS = 20
+
+
+def bucket_bits_for(n_rows: int) -> int:
+    """Bits of hash prefix giving about ROWS_PER_BUCKET rows per bucket, within bounds."""
+    want = max(n_rows, 1) / ROWS_PER_BUCKET
+    return min(MAX_BUCKET_BITS, max(MIN_BUCKET_BITS, math.ceil(math.log2(max(want, 1.0)))))
 
 
 def _offsets(counts: DataFrame, bucket: str) -> DataFrame:
@@ -47,6 +57,7 @@ def exact_holdout(
     seed: int = 42,
     name: str = "is_test",
     position: tuple[str, str] | None = None,
+    bucket_bits: int | None = None,
 ) -> DataFrame:
     """Flags exactly ceil(share * n) rows, chosen by a seeded hash of each row's values.
 
@@ -60,10 +71,13 @@ def exact_holdout(
     numbered by their stored ``position`` (file, row) - per file, never all together -
     so even a group of copies holding much of the table is numbered in parallel.
     Without ``position`` they are numbered by one window per hash value.
+    ``bucket_bits`` defaults to a size found from the row count (one cheap count of
+    the input, which is normally a written table).
     """
     value_cols = [c for c in df.columns if not position or c not in position]
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in value_cols])
-    shift = 64 - HOLDOUT_BUCKETS_BITS
+    bits = bucket_bits if bucket_bits is not None else bucket_bits_for(df.count())
+    shift = 64 - bits
     hashed = df.withColumn("_h", h).withColumn("_bucket", F.shiftright(F.col("_h"), shift))
     counts = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     everything = Window.partitionBy()
@@ -76,7 +90,7 @@ def exact_holdout(
         .when(F.col("_before") >= F.col("_k"), F.lit("none"))
         .otherwise(F.lit("cut")),
     ).withColumn("_need", F.col("_k") - F.col("_before"))
-    # At most 2**HOLDOUT_BUCKETS_BITS rows: a proven bound for the broadcast.
+    # At most 2**MAX_BUCKET_BITS rows: a proven bound for the broadcast.
     tagged = hashed.join(F.broadcast(plan.select("_bucket", "_state", "_need")), "_bucket", "inner")
     whole = tagged.where(F.col("_state") != "cut").withColumn(name, F.col("_state") == "all")
 

@@ -138,3 +138,19 @@ def test_codes_from_enriched_equal_codes_from_dimensions(spark, request, which):
     a = modelling.category_codes(spark, tables_dir)
     b = features.category_codes_of_enriched(reporting.enriched_sales(spark, tables_dir))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+@pytest.mark.parametrize("bits", [1, 3, 12])
+def test_holdout_exact_for_any_bucket_size(spark, bits):
+    df = spark.range(1000).select(F.col("id").alias("sale_id"), (F.col("id") % 13).cast("double").alias("label"))
+    got = keys.exact_holdout(df, bucket_bits=bits)
+    assert got.count() == 1000 and got.where("is_test").count() == 200
+    ids = {r[0] for r in got.where("is_test").select("sale_id").collect()}
+    ref = {r[0] for r in keys.exact_holdout(df, bucket_bits=8).where("is_test").select("sale_id").collect()}
+    assert ids == ref
+
+
+def test_bucket_bits_are_bounded():
+    assert keys.bucket_bits_for(0) == keys.MIN_BUCKET_BITS
+    assert keys.bucket_bits_for(300_000) == 9
+    assert keys.bucket_bits_for(10**12) == keys.MAX_BUCKET_BITS
