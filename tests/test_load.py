@@ -170,3 +170,16 @@ def test_concurrent_load_equals_one_by_one(spark, odd, tmp_path):
     ra = [tuple(r) for r in load.load_batches(spark, a, batches, concurrent=True).collect()]
     rb = [tuple(r) for r in load.load_batches(spark, b, batches, concurrent=False).collect()]
     assert ra == rb
+
+
+def test_blocks_one_after_another_equal_their_union(spark, tmp_path):
+    first = [(1, 1, 1, 1, 1, 100.0, "2023-01-01"), (2, 2, 2, 2, 2, 50.0, "2023-02-01")]
+    second = [(3, 1, 3, 1, 4, 70.0, "2024-01-05"), (4, None, 4, 2, 6, -5.0, "2024-03-01")]
+    one_by_one = _fixture_store(spark, tmp_path / "a")
+    for block in (first, second):
+        assert load.load_batches(spark, one_by_one, [_sale(spark, block)]).first()["status"] == "loaded"
+    at_once = _fixture_store(spark, tmp_path / "b")
+    assert load.load_batches(spark, at_once, [_sale(spark, first + second)]).first()["status"] == "loaded"
+    a = sorted(map(tuple, one_by_one.read(SPECS["sales_data"]).collect()))
+    b = sorted(map(tuple, at_once.read(SPECS["sales_data"]).collect()))
+    assert a == b and len(a) == 4
