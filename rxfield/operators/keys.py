@@ -42,6 +42,7 @@ def number_in_stored_order(df: DataFrame, start: int | Column = 0, name: str = "
     for any split of the files into partitions.
     """
     counts = df.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    # One row per input file: no larger than the file listing Spark already holds.
     offsets = F.broadcast(_offsets(counts, "_file").select("_file", "_before", "_first"))
     start_col = start if isinstance(start, Column) else F.lit(start)
     numbered = df.join(offsets, "_file", "inner").withColumn(
