@@ -75,6 +75,12 @@ _RUNS: dict[tuple, ForestRun] = {}
 _LOCK = threading.Lock()
 
 
+def clear_forest_cache() -> None:
+    """Forget fitted forests, e.g. after the tables of a folder have changed in place."""
+    with _LOCK:
+        _RUNS.clear()
+
+
 def _app_id(spark: SparkSession) -> str:
     try:
         return spark.sparkContext.applicationId
@@ -97,6 +103,9 @@ def forest_run(
 ) -> ForestRun:
     """Fits (or reuses, within this application) the forest for a folder of tables.
 
+    A folder's forest is fitted once per application and settings; call
+    :func:`clear_forest_cache` if the folder's tables change in place.
+
     ``enriched_table`` may pass the already written enriched sales of the same folder,
     so the model table is built from it instead of enriching again.
     """
