@@ -78,3 +78,18 @@ def test_expand_fixture(spark):
     )
     got = milestones.expand_milestones(seg).groupBy("patient_segment_id").count().orderBy("patient_segment_id")
     assert [r["count"] for r in got.collect()] == [3, 3, 2, 2, 2, 2]
+
+
+def test_orphan_flags_by_every_join_path(spark, monkeypatch):
+    from rxfield.operators import quality as q
+
+    child = spark.createDataFrame([(1, 10), (2, 11), (3, None), (4, 99), (5, 99)], "id bigint, fk bigint")
+    parent = spark.createDataFrame([(10,), (11,)], "k bigint")
+    clean = spark.createDataFrame([(10,), (11,), (99,)], "k bigint")
+    want = {1: False, 2: False, 3: False, 4: True, 5: True}
+    for limit in (q.ORPHAN_BROADCAST_ROWS, 0):  # broadcast, then the shuffle join
+        monkeypatch.setattr(q, "ORPHAN_BROADCAST_ROWS", limit)
+        got = {r["id"]: r["_orphan"] for r in q.with_orphan_flag(child, [("fk", parent)]).collect()}
+        assert got == want
+    got = {r["id"]: r["_orphan"] for r in q.with_orphan_flag(child, [("fk", clean)]).collect()}
+    assert not any(got.values())
