@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxfield.llm.common import read_table
+from rxfield.llm.common import read_table, written
 
 #: A run has at least so many pieces and words; shorter repeats are ordinary language.
 RUN_PIECES = 3
@@ -25,6 +25,8 @@ RUN_WORDS = 20
 #: A clause with more words is cut again, every so many words.
 PIECE_WORDS = 12
 
+#: Longer than any text.
+_REST = 2_000_000_000
 _MARKS = ".,;:!?\n"
 _PIECES = re.compile(rf"[^{_MARKS}]*[{_MARKS}]+\s*|[^{_MARKS}]+")
 _LONG = re.compile(rf"(?:\S+\s+){{{PIECE_WORDS}}}|.+", re.S)
@@ -78,9 +80,10 @@ def sentence_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """What to cut from each document: doc_id and its ``cuts``, as (start, end) characters.
+    """What stays of each document that repeats others: doc_id and ``kept``.
 
-    Only documents with something to cut are returned.
+    ``kept`` holds (start, length) ranges of characters. Documents that stay whole are
+    not returned.
     """
 
     def hash_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,33 +99,28 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     runs = usable.mapInPandas(hash_runs, "run long, doc_id long, start int, end int")
     place = F.struct("doc_id", "start")
     repeated = (
-        runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first != last").select("run", "first")
+        runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("times"))
+        .where("times > 1").select("run", "first")
     )
     later = runs.join(repeated, "run").where(place != F.col("first"))
-    return later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+    cuts = later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
 
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch["kept"] = [kept_ranges(c) for c in batch.pop("cuts")]
+            yield batch
 
-def merged_cuts(cuts) -> list[tuple[int, int]]:
-    """Overlapping and touching (start, end) ranges as one."""
-    out: list[tuple[int, int]] = []
-    for start, end in sorted((c["start"], c["end"]) for c in cuts):
-        if out and start <= out[-1][1]:
-            out[-1] = out[-1][0], max(end, out[-1][1])
-        else:
-            out.append((start, end))
-    return out
+    return cuts.mapInPandas(keep, "doc_id long, kept array<struct<start: int, length: int>>")
 
 
-def _cut_text(text: pd.Series, cuts: pd.Series) -> pd.Series:
-    out = []
-    for t, ranges in zip(text, cuts):
-        kept, at = [], 0
-        for start, end in merged_cuts(ranges):
-            kept.append(t[at:start])
-            at = end
-        out.append("".join([*kept, t[at:]]))
-    return pd.Series(out, dtype=object)
+def kept_ranges(cuts) -> list[dict[str, int]]:
+    """What lies between the given (start, end) cuts, up to the text's end."""
+    out, at = [], 0
+    for start, end in sorted((c["start"], c["end"]) for c in cuts):
+        if start > at:
+            out.append({"start": at, "length": start - at})
+        at = max(at, end)
+    return [*out, {"start": at, "length": _REST}]
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -132,13 +130,24 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     the same id and text are one document, so neither loses text to the other. A text that
     consists of repeated passages only becomes empty.
     """
-    _cut_text.__annotations__ = {"text": pd.Series, "cuts": pd.Series, "return": pd.Series}
-    cut = F.pandas_udf(_cut_text, "string")
-    cuts = repeated_passages(docs).select(F.col("doc_id").alias("__cut_id"), F.col("cuts").alias("__cuts"))
-    joined = docs.join(cuts, docs["doc_id"].cast("long") == F.col("__cut_id"), "left")
-    # Only rows with cuts go to Python; the others pass by.
-    changed = joined.where("__cuts is not null").withColumn("text", cut(F.col("text").cast("string"), F.col("__cuts")))
-    return changed.unionByName(joined.where("__cuts is null")).drop("__cut_id", "__cuts")
+    kept = written(repeated_passages(docs), "passages").select(
+        F.col("doc_id").alias("__kept_id"), F.col("kept").alias("__kept")
+    )
+
+    def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
+        rest = [
+            t if r is None or t is None else "".join(t[k["start"] : k["start"] + k["length"]] for k in r)
+            for t, r in zip(texts, ranges)
+        ]
+        return pd.Series(rest, dtype=object)
+
+    # Type hints are given here because annotations are kept as text in this module.
+    cut.__annotations__ = {"texts": pd.Series, "ranges": pd.Series, "return": pd.Series}
+    return (
+        docs.join(kept, docs["doc_id"].cast("long") == F.col("__kept_id"), "left")
+        .withColumn("text", F.pandas_udf(cut, "string")(F.col("text").cast("string"), F.col("__kept")))
+        .drop("__kept_id", "__kept")
+    )
 
 
 def deduplicated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
