@@ -276,7 +276,7 @@ def rep_territory_coverage(sales: DataFrame, sales_reps: DataFrame, territories:
     """Per known representative with sales: territories sold into and sales outside the assigned region.
 
     A sale is outside when both the representative's assigned region and the geographic
-    area of the sale's territory are known and differ as stored. Sales are reduced to one
+    area of the sale's territory are known and differ, case and outer blanks aside. Sales are reduced to one
     row per (representative, territory) before the territory join.
     """
     per_pair = (
@@ -288,7 +288,7 @@ def rep_territory_coverage(sales: DataFrame, sales_reps: DataFrame, territories:
     areas = territories.select("territory_id", "geographic_area")
     pairs = per_pair.join(reps, "sales_rep_id", "inner").join(areas, "territory_id", "left")
     known = F.col("region_assigned").isNotNull() & F.col("geographic_area").isNotNull()
-    outside = known & (F.col("region_assigned") != F.col("geographic_area"))
+    outside = known & (F.lower(F.trim("region_assigned")) != F.lower(F.trim("geographic_area")))
     return (
         pairs.groupBy("sales_rep_id")
         .agg(
@@ -468,7 +468,8 @@ FROM i GROUP BY 1
 
 REP_TERRITORY_COVERAGE_SQL = """
 WITH s AS (SELECT s.sales_rep_id, s.territory_id, coalesce(s.sale_amount, 0) AS amount,
-                  r.region_assigned, t.geographic_area
+                  lower(trim(r.region_assigned)) AS region_assigned,
+                  lower(trim(t.geographic_area)) AS geographic_area
            FROM sales_data s JOIN sales_reps r ON s.sales_rep_id = r.sales_rep_id
            LEFT JOIN territories t ON s.territory_id = t.territory_id)
 SELECT sales_rep_id, CAST(count(DISTINCT territory_id) AS BIGINT) AS n_territories,

@@ -149,6 +149,38 @@ def load_folder(
     return load_batches(spark, store, [(s, read_batch(spark, tables_dir, s)) for s in specs])
 
 
+TARGET_COLUMNS_SCHEMA = (
+    "table_name string, position int, column_name string, data_type string, "
+    "max_length int, required boolean, parent_table string"
+)
+
+
+def reset_targets(store: TargetStore) -> list[tuple]:
+    """Creates every target of ``store``, typed and empty; returns a row for each column.
+
+    ``store`` should name a new folder: nothing that exists is removed.
+    """
+    rows = []
+    for spec in TABLES:
+        store.append(spec, store.spark.createDataFrame([], spec.target_schema), 0)
+        limits = dict(spec.text_limits)
+        parents = {fk.column: SPECS[fk.parent].target_name for fk in spec.foreign_keys}
+        for position, column in enumerate(spec.target_schema.fields, 1):
+            name = column.name
+            required = position == 1 or name in spec.required
+            rows.append(
+                (spec.target_name, position, name, column.dataType.simpleString(),
+                 limits.get(name), required, parents.get(name))
+            )
+    return rows
+
+
+def schema_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets up empty targets for the tables of a folder, so that a load can start over."""
+    store = TargetStore(spark, f"{new_run_dir(spark, 'schema_reset')}/targets")
+    return spark.createDataFrame(reset_targets(store), TARGET_COLUMNS_SCHEMA)
+
+
 def load_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the eight raw tables into fresh, empty targets."""
     store = TargetStore(spark, f"{new_run_dir(spark, 'load_tables')}/targets")

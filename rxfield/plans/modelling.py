@@ -3,9 +3,9 @@
 One forest run writes the model table with its hold-out flag, fits the forest on the
 training rows, saves the model and writes the test predictions, all in a fresh folder
 under the shared folder. The written tables cut the lineage, so scoring and metrics
-never recompute the enrichment. Within one application a run is kept per input folder
-and settings, so the jobs that read the same forest (metrics, importances,
-predictions) fit it once.
+never recompute the enrichment. Jobs that train always fit. Jobs that only read a forest
+(metrics, importances, predictions) reuse the application's last one for the same
+settings, as long as no input file has changed since.
 """
 
 from __future__ import annotations
@@ -20,12 +20,17 @@ from pyspark.sql import functions as F
 from rxfield.operators import features, forest, keys, reports
 from rxfield.operators.forest import ForestParams
 from rxfield.plans.reporting import enriched
+from rxfield.schemas import TABLES
 from rxfield.session import new_run_dir
-from rxfield.sources.tables import SalesTables
+from rxfield.sources.tables import SalesTables, table_path
 
 TEST_SHARE = 0.2
 SPLIT_SEED = 42
 
+#: Training rows that one partition should hold, and the fewest partitions.
+PARTITION_ROWS = 1_000_000
+LEAST_PARTITIONS = 32
+
 
 def category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SalesTables(spark, tables_dir)
@@ -71,16 +76,10 @@ class ForestRun:
     test_rows: int
 
 
-_RUNS: dict[tuple, ForestRun] = {}
+_RUNS: dict[tuple, tuple[tuple, ForestRun]] = {}
 _LOCK = threading.Lock()
 
 
-def clear_forest_cache() -> None:
-    """Forget fitted forests, e.g. after the tables of a folder have changed in place."""
-    with _LOCK:
-        _RUNS.clear()
-
-
 def _app_id(spark: SparkSession) -> str:
     try:
         return spark.sparkContext.applicationId
@@ -88,11 +87,20 @@ def _app_id(spark: SparkSession) -> str:
         return str(id(spark))
 
 
-def _parallelism(spark: SparkSession) -> int:
-    try:
-        return int(spark.sparkContext.defaultParallelism)
-    except Exception:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def input_state(spark: SparkSession, tables_dir: str) -> tuple:
+    """Number, size and a hash of the names and times of the files behind a folder's tables.
+
+    Only file listings are read. The state differs as soon as a file is added, removed or rewritten.
+    """
+    paths = [table_path(tables_dir, t.name) for t in TABLES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.sum(each)).first())
+
+
+def training_partitions(rows: int) -> int:
+    """Partitions for so many training rows, whatever machine they run on."""
+    return max(LEAST_PARTITIONS, -(-rows // PARTITION_ROWS))
 
 
 def forest_run(
@@ -100,21 +108,23 @@ def forest_run(
     tables_dir: str,
     params: ForestParams = ForestParams(),
     enriched_table: DataFrame | None = None,
+    fresh: bool = False,
 ) -> ForestRun:
-    """Fits (or reuses, within this application) the forest for a folder of tables.
+    """The forest for a folder of tables, fitted on their present rows.
 
-    A folder's forest is fitted once per application and settings; call
-    :func:`clear_forest_cache` if the folder's tables change in place.
+    With ``fresh`` it is always fitted. Otherwise this application's last forest for the
+    folder and settings is used if the input files are still the same.
 
     ``enriched_table`` may pass the already written enriched sales of the same folder,
-    so the model table is built from it instead of enriching again.
+    so the model table is built from it instead of enriching again; it implies ``fresh``.
     """
     key = (_app_id(spark), tables_dir, params)
     with _LOCK:
-        run = _RUNS.get(key)
-        if run is None:
+        state = input_state(spark, tables_dir)
+        known, run = _RUNS.get(key, (None, None))
+        if fresh or enriched_table is not None or known != state:
             run = _fit(spark, tables_dir, params, enriched_table)
-            _RUNS[key] = run
+            _RUNS[key] = state, run
         return run
 
 
@@ -137,8 +147,12 @@ def _fit(
         # Nothing to learn from: no forest, and typed empty predictions.
         empty = spark.createDataFrame([], forest.PREDICTION_SCHEMA)
         return ForestRun(run_dir, params, split, None, empty, 0, test_rows)
-    # Training passes over the rows once per tree level; spread them over every core.
-    train = split.where(~F.col("is_test")).repartition(_parallelism(spark))
+    # The bootstrap draws by partition: the same rows must meet in the same order anywhere.
+    train = (
+        split.where(~F.col("is_test"))
+        .repartition(training_partitions(train_rows), "sale_id", "label")
+        .sortWithinPartitions("sale_id", "label")
+    )
     test = split.where(F.col("is_test"))
     model = forest.fit_forest(train, params)
     model.write().save(f"{run_dir}/forest")
@@ -149,7 +163,7 @@ def _fit(
 
 def forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row describing the fitted forest and where it is saved."""
-    run = forest_run(spark, tables_dir)
+    run = forest_run(spark, tables_dir, fresh=True)
     if run.model is None:
         return spark.createDataFrame([], forest.FOREST_SUMMARY_SCHEMA)
     rows = forest.forest_summary(run.model, run.params, run.train_rows, f"{run.run_dir}/forest")
@@ -187,7 +201,7 @@ def actual_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sale_amount_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and evaluate end to end: one row of split sizes and held-out metrics."""
-    run = forest_run(spark, tables_dir)
+    run = forest_run(spark, tables_dir, fresh=True)
     metrics = forest.regression_metrics(run.predictions)
     return metrics.select(
         F.lit(run.train_rows).cast("bigint").alias("train_rows"),

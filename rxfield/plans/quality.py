@@ -32,7 +32,8 @@ def scan_or_empty(spark: SparkSession, tables_dir: str, name: str = "hcp_interac
 
 
 def table_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return src.table_shapes(_raw(spark, tables_dir))
+    """Rows and columns of each table as its files hold them, whatever is declared."""
+    return src.table_shapes({t.name: spark.read.parquet(src.table_path(tables_dir, t.name)) for t in TABLES})
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
