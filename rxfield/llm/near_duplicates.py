@@ -10,6 +10,8 @@ Documents whose signatures agree in a whole band are candidates. Within a band's
 no pairs are formed: every member is compared with the group's hub, the document that shares the most
 groups with others. What is similar enough is linked and links are joined to classes.
 Groups whose members still belong to different classes get another hub, until a round finds no link.
+Then the different classes that still share a group are compared in full, block by block, so no
+candidate goes unchecked unless its two documents share a class already.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 #: Bands and their places: at similarity 0.8 a pair shares a band with probability 0.9995.
 BANDS, BAND_PLACES = 25, 6
+#: Documents of one group in a block; a task compares two blocks.
+BLOCK_DOCUMENTS = 500
 _PLACES = BANDS * BAND_PLACES
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -147,8 +151,8 @@ def bag_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(both / (len(a) + len(b) - both))
 
 
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (id, hub) whose texts are similar enough, by their full multisets."""
+def _stored_runs(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The hashed runs of the documents in ``ids`` (one column, id): id, runs."""
 
     def bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         runs = Runs()
@@ -157,6 +161,14 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             batch["runs"] = [(runs.of(t) >> np.uint64(32)).astype("<u4").tobytes() for t in batch.pop("text")]
             yield batch
 
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
+    texts = texts.join(ids.distinct(), "id", "left_semi")
+    return written(texts.mapInPandas(bags, "id long, runs binary"), "duplicate-runs").dropDuplicates(["id"])
+
+
+def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (id, hub) whose texts are similar enough, by their full multisets."""
+
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series(
             [bag_similarity(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")) >= SIMILARITY for x, y in zip(a, b)],
@@ -164,9 +176,7 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         )
 
     similar.__annotations__ = {"a": pd.Series, "b": pd.Series, "return": pd.Series}
-    ids = pairs.select("id").union(pairs.select("hub")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).join(ids, "id", "left_semi")
-    stored = written(texts.mapInPandas(bags, "id long, runs binary"), "duplicate-runs").dropDuplicates(["id"])
+    stored = _stored_runs(pairs.select("id").union(pairs.select("hub")), docs)
     both = pairs.join(stored, "id").join(stored.select(F.col("id").alias("hub"), F.col("runs").alias("hub_runs")), "hub")
     return both.where(F.pandas_udf(similar, "boolean")("runs", "hub_runs")).select("id", "hub")
 
@@ -228,6 +238,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         pairs = written(pairs, "duplicate-pairs")
         found = written(verified(pairs, docs), "duplicate-links")
         if found.isEmpty() and tried is not None:
+            last = written(_last_links(members, roots, table, docs), "duplicate-links")
+            roots = roots if last.isEmpty() else connected(links.union(last))
             break
         links = found if links is None else links.union(found)
         roots = connected(links)
@@ -246,6 +258,50 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     )
 
 
+def _last_links(members: DataFrame, roots: DataFrame, table: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between different classes that share a group, found without forming pairs: id, hub.
+
+    Each group is dealt into blocks of bounded size, and a task compares two blocks. Two
+    documents are compared in the first band that they share, if their classes differ.
+    """
+    rooted = _with_root(members.select("band", "id"), roots, "id")
+    blocks = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
+    bands = table.select(F.col("doc_id").alias("id"), "bands").join(members.select("id").distinct(), "id", "left_semi")
+    stored = written(_stored_runs(members.select("id"), docs).join(bands.dropDuplicates(["id"]), "id"), "duplicate-runs")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = (
+        rooted.join(blocks, "band").withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "id_root")
+    )
+
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        band, low, high = key
+        bags = [np.unique(np.frombuffer(r, "<u4"), return_counts=True) for r in rows["runs"]]
+        total = np.array([c.sum() for _, c in bags])
+        shared, root = np.array(rows["bands"].tolist()), rows["id_root"].to_numpy()
+        ids, block = rows["id"].to_numpy(), rows["own"].to_numpy()
+        place = int(np.flatnonzero(shared[0] == band)[0])
+        found = []
+        for i in np.flatnonzero(block == low):
+            # No pair is more similar than its smaller size is to its larger one.
+            near = (root != root[i]) & (np.minimum(total, total[i]) >= SIMILARITY * np.maximum(total, total[i]))
+            near &= (block == high) & ((ids > ids[i]) | (low != high))
+            near = np.flatnonzero(near)
+            near = near[~(shared[near, :place] == shared[i, :place]).any(axis=1)]
+            if not len(near):
+                continue
+            runs, counts = (np.concatenate([bags[j][k] for j in near]) for k in (0, 1))
+            at = np.minimum(np.searchsorted(bags[i][0], runs), len(bags[i][0]) - 1)
+            both = np.where(bags[i][0][at] == runs, np.minimum(bags[i][1][at], counts), 0)
+            both = np.add.reduceat(both, np.cumsum([0, *(len(bags[j][0]) for j in near[:-1])]))
+            alike = both >= SIMILARITY * (total[near] + total[i] - both)
+            found += [(ids[i], j) for j in ids[near[alike]]]
+        return pd.DataFrame(found, columns=["id", "hub"])
+
+    return dealt.join(stored, "id").groupBy("band", "low", "high").applyInPandas(compare, "id long, hub long")
+
+
 def _with_root(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:
     """Adds ``<column>_root``, the class that an id belongs to so far."""
     named = roots.select(F.col("id").alias(column), F.col("root").alias("__root"))

@@ -210,6 +210,28 @@ def test_near_duplicates_share_a_class(spark):
     assert got == {**dict.fromkeys(range(1, 8), 1), 8: 8, 9: 9, 10: 10}
 
 
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 7)
+    rng, texts = np.random.default_rng(11), []
+    for family in range(3):
+        base = words(50 + family, 150).split()
+        for _ in range(25):
+            text = list(base)
+            for at in rng.integers(0, 150, rng.integers(1, 7)):
+                text[at] = f"w{rng.integers(1000)}"
+            texts.append(" ".join(text))
+    runs = near_duplicates.Runs()
+    bags = [np.sort(runs.of(t)) for t in texts]
+    root = list(range(len(texts)))
+    for i, a in enumerate(bags):
+        for j in range(i):
+            if root[i] != root[j] and near_duplicates.bag_similarity(a, bags[j]) >= near_duplicates.SIMILARITY:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    got = near_duplicates.duplicate_classes(documents(spark, texts, 0)).orderBy("doc_id").collect()
+    assert [r["class_id"] for r in got] == root and 3 < len(set(root)) < len(texts)
+
+
 def test_links_join_to_components(spark):
     chain = [(i, i + 1) for i in range(1, 12)] + [(20, 21), (21, 22), (22, 20)]
     got = {r["id"]: r["root"] for r in near_duplicates.connected(spark.createDataFrame(chain, "a long, b long")).collect()}
