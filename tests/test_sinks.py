@@ -17,6 +17,18 @@ def test_uncommitted_files_stay_invisible(spark, tmp_path):
     assert folder.is_committed("load-1") and not folder.is_committed("load-2")
 
 
+def test_a_read_opens_committed_folders_only(spark, tmp_path):
+    folder = CommittedFolder(spark, str(tmp_path / "t"))
+    df = spark.createDataFrame([(1, "a")], "k bigint, v string")
+    folder.write(df, "load-1", 1)
+    df.write.parquet(str(tmp_path / "t" / "data" / "load-2" / "attempt-x"))
+    read = folder.read(df.schema)
+    assert read.inputFiles() and all("/load-1/" in f for f in read.inputFiles())
+    assert [r["_part"] for r in read.collect()] == ["load-1"]
+    plan = read.drop("_part")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "regexp" not in plan
+
+
 def test_retried_part_is_read_once(spark, tmp_path):
     folder = CommittedFolder(spark, str(tmp_path / "t"))
     df = spark.createDataFrame([(1, "a")], "k bigint, v string")
