@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 # Hash buckets of the exact hold-out: about this many rows per bucket, and at most
@@ -42,8 +42,7 @@ def number_in_stored_order(df: DataFrame, start: int | Column = 0, name: str = "
     for any split of the files into partitions.
     """
     counts = df.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    # One row per input file: no larger than the file listing Spark already holds.
-    offsets = F.broadcast(_offsets(counts, "_file").select("_file", "_before", "_first"))
+    offsets = _offsets(counts, "_file").select("_file", "_before", "_first")
     start_col = start if isinstance(start, Column) else F.lit(start)
     numbered = df.join(offsets, "_file", "inner").withColumn(
         name,
@@ -66,64 +65,48 @@ def exact_holdout(
     The order depends only on the values, so the choice repeats for the same data and
     seed under any partitioning. Identical rows hash alike and are interchangeable.
 
-    Only the hash bucket that straddles the cut is looked at more closely, and there
-    copies collapse first: the bucket is counted per distinct hash, and only the one
-    hash value that straddles the cut has some of its copies taken. Those copies are
-    numbered by their stored ``position`` (file, row) - per file, never all together -
-    so even a group of copies holding much of the table is numbered in parallel.
-    Without ``position`` they are numbered by one window per hash value.
-    ``bucket_bits`` defaults to a size found from the row count (one cheap count of
-    the input, which is normally a written table).
+    The hash at which the cut falls is found first, from counts per hash bucket and then
+    per hash of one bucket; only a few numbers come back. One scan then flags all rows. Only when
+    the cut falls between copies of one row are those numbered, by their stored
+    ``position`` (file, row) - per file, never all together - so even a group of copies
+    holding much of the table is numbered in parallel. Without ``position`` they are
+    numbered by one window. ``df`` is read several times, so it should be a written table.
+    ``bucket_bits`` defaults to a size found from the row count.
     """
     value_cols = [c for c in df.columns if not position or c not in position]
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in value_cols])
-    bits = bucket_bits if bucket_bits is not None else bucket_bits_for(df.count())
-    shift = 64 - bits
-    hashed = df.withColumn("_h", h).withColumn("_bucket", F.shiftright(F.col("_h"), shift))
-    counts = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    everything = Window.partitionBy()
-    plan = _offsets(counts, "_bucket").withColumn("_total", F.sum("_n").over(everything))
-    num, den = _ratio(share)
-    plan = plan.withColumn("_k", F.expr(f"(_total * {num} + {den - 1}) div {den}").cast("bigint"))
-    plan = plan.withColumn(
-        "_state",
-        F.when(F.col("_before") + F.col("_n") <= F.col("_k"), F.lit("all"))
-        .when(F.col("_before") >= F.col("_k"), F.lit("none"))
-        .otherwise(F.lit("cut")),
-    ).withColumn("_need", F.col("_k") - F.col("_before"))
-    # At most 2**MAX_BUCKET_BITS rows: a proven bound for the broadcast.
-    tagged = hashed.join(F.broadcast(plan.select("_bucket", "_state", "_need")), "_bucket", "inner")
-    whole = tagged.where(F.col("_state") != "cut").withColumn(name, F.col("_state") == "all")
-
-    cut = tagged.where(F.col("_state") == "cut")
-    # One row per distinct hash of the cut bucket; copies collapse in the partial aggregate.
-    per_hash = cut.groupBy("_h").agg(F.count(F.lit(1)).alias("_c"), F.first("_need").alias("_need"))
-    running = Window.orderBy("_h").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_hash = per_hash.withColumn("_before_h", F.sum("_c").over(running) - F.col("_c")).withColumn(
-        "_take", F.greatest(F.lit(0), F.least(F.col("_c"), F.col("_need") - F.col("_before_h")))
-    )
-    cut = cut.join(per_hash.select("_h", "_c", "_take"), "_h", "inner")
-    settled = cut.where((F.col("_take") == 0) | (F.col("_take") == F.col("_c"))).withColumn(
-        name, F.col("_take") > 0
-    )
-    split = cut.where((F.col("_take") > 0) & (F.col("_take") < F.col("_c")))
+    n_rows = df.count()
+    size = holdout_size(n_rows, share)
+    if size == 0:
+        return df.withColumn(name, F.lit(False))
+    bits = bucket_bits if bucket_bits is not None else bucket_bits_for(n_rows)
+    bucket = F.shiftright("_h", 64 - bits)
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in value_cols]))
+    at_bucket = _cut(hashed.withColumn("_bucket", bucket), "_bucket", size)
+    size -= at_bucket["_before"]
+    at_hash = _cut(hashed.where(bucket == at_bucket["_bucket"]), "_h", size)
+    take, cut = size - at_hash["_before"], F.lit(at_hash["_h"])
+    if take == at_hash["_n"]:
+        return hashed.withColumn(name, F.col("_h") <= cut).drop("_h")
+
+    whole = hashed.where(F.col("_h") != cut).withColumn(name, F.col("_h") < cut)
+    copies = hashed.where(F.col("_h") == cut)
     if position:
         file_col, row_col = position
-        per_file = split.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n"))
+        per_file = copies.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n"))
         offsets = _offsets(per_file, file_col).select(file_col, "_before")
         in_file = F.row_number().over(Window.partitionBy(file_col).orderBy(row_col))
-        split = split.join(offsets, file_col, "inner").withColumn(
-            name, F.col("_before") + in_file <= F.col("_take")
-        ).drop("_before")
+        copies = copies.join(offsets, file_col, "inner").withColumn(name, F.col("_before") + in_file <= take)
     else:
         in_group = F.row_number().over(Window.partitionBy("_h").orderBy(*[F.col(c) for c in value_cols]))
-        split = split.withColumn(name, in_group <= F.col("_take"))
-    helper = ["_h", "_bucket", "_state", "_need", "_c", "_take"]
-    return (
-        whole.drop(*helper)
-        .unionByName(settled.drop(*helper))
-        .unionByName(split.drop(*helper))
-    )
+        copies = copies.withColumn(name, in_group <= take)
+    return whole.drop("_h").unionByName(copies.select(*df.columns, name))
+
+
+def _cut(rows: DataFrame, key: str, size: int) -> Row:
+    """The key at which the running row count reaches ``size``: key, _n (its rows), _before."""
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    reached = (F.col("_before") < size) & (F.col("_before") + F.col("_n") >= size)
+    return _offsets(counts, key).where(reached).first()
 
 
 def _ratio(share: float) -> tuple[int, int]:

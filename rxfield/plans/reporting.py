@@ -69,24 +69,25 @@ def top_reps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first enriched rows by sale id and amount.
 
-    The first ``n`` sales are picked before enriching (a per-task top-n, then a merge),
-    and only their HCPs' interactions and their territories' segments are summarised,
-    so the preview never enriches the whole table.
+    The first ``n`` sales are fetched before enriching (a per-task top-n, then a merge).
+    Their few keys then filter every other table in its scan, so the preview reads the
+    sales once and never enriches the whole table.
     """
     t = SalesTables(spark, tables_dir)
     amount = F.coalesce(F.col("sale_amount"), F.lit(0).cast("decimal(15,2)"))
-    head = t.sales.orderBy(F.col("sale_id"), amount).limit(n)
-    # head has at most n rows, a proven bound for the broadcasts.
-    hcps_in_head = F.broadcast(head.select("hcp_id").distinct())
-    territories_in_head = F.broadcast(head.select("territory_id").distinct())
+    first = t.sales.orderBy(F.col("sale_id"), amount).limit(n).collect()
+
+    def of_first(table: DataFrame, key: str) -> DataFrame:
+        return table.where(F.col(key).isin([r[key] for r in first if r[key] is not None]))
+
     wide = enrich.enrich_sales(
-        head,
-        t.products,
-        t.sales_reps,
-        t.territories,
-        t.hcps,
-        t.interactions.join(hcps_in_head, "hcp_id", "left_semi"),
-        t.segments.join(territories_in_head, "territory_id", "left_semi"),
+        spark.createDataFrame(first, t.sales.schema),
+        of_first(t.products, "product_id"),
+        of_first(t.sales_reps, "sales_rep_id"),
+        of_first(t.territories, "territory_id"),
+        of_first(t.hcps, "hcp_id"),
+        of_first(t.interactions, "hcp_id"),
+        of_first(t.segments, "territory_id"),
     )
     return reports.preview_rows(wide, n)
 

@@ -58,6 +58,9 @@ def test_rerun_rejects_loaded_keys_and_reappends_milestones(spark, sf001, tmp_pa
         if r["status"] == "loaded":
             assert second[name]["status"] == "rejected"
             assert second[name]["pk_violations"] == r["batch_rows"]
+        else:
+            # Nothing of it was loaded, so the same faults are found again.
+            assert second[name] == r
     ms = store.read(SPECS["journey_milestones"])
     if first["journey_milestones"]["status"] == "loaded" and second["journey_milestones"]["status"] == "loaded":
         n = first["journey_milestones"]["batch_rows"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,9 +67,13 @@ def test_surrogate_keys_across_many_files(spark, odd, tmp_path):
     raw = src.read_table(spark, odd, "journey_milestones").withColumn("_i", F.monotonically_increasing_id())
     folder = tmp_path / "journey_milestones.parquet"
     raw.repartitionByRange(5, "_i").sortWithinPartitions("_i").drop("_i").write.parquet(str(folder))
-    got = jobs.surrogate_keys(spark, str(tmp_path))
-    ids = [r["milestone_id"] for r in got.collect()]
-    assert sorted(ids) == list(range(1, raw.count() + 1))
+    got = jobs.surrogate_keys(spark, str(tmp_path)).orderBy("milestone_id").collect()
+    want = duckdb.execute(
+        f"SELECT * FROM read_parquet('{folder}/*.parquet', filename=true, file_row_number=true) "
+        "ORDER BY filename, file_row_number"
+    ).fetchall()
+    assert [r["milestone_id"] for r in got] == list(range(1, len(want) + 1))
+    assert [tuple(r)[1:] for r in got] == [w[:4] for w in want]
 
 
 def test_expand_fixture(spark):
