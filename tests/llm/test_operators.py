@@ -122,6 +122,20 @@ def test_page_text_leaves_the_frame_out(spark):
     assert got[1]["n_chars"] == len(got[1]["text"])
 
 
+def test_fixed_slots_inside_articles_are_left_out(spark):
+    """Made-up pages of one host; an article's own paragraph that recurs stays."""
+    rows, expected = [], {}
+    for i in range(40):
+        own = [words(100 + i, 5), *[words(1000 + 10 * i + k, 12) for k in range(i % 4 + 1)], *["Well, well."] * (i % 3 == 0)]
+        offer = '<div class="zq">Try our fine offers today</div>'
+        paragraphs = [f"<p>{t}</p>" + offer * ((i + k) % 5 == 0) for k, t in enumerate(own[1:])]
+        page = f'<body><article><h1>{own[0]}</h1>{"".join(paragraphs)}<div class="abt">This story is ours</div></article>'
+        rows.append((i, f"http://a.example/{i}", page))
+        expected[i] = " ".join(own)
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in wrappers.extract_text(pages).collect()} == expected
+
+
 def test_wrapper_finds_optional_and_repeated_groups():
     a = wrappers.page_wrapper([("h1", "x", 0), ("p", "a", 0), ("p", "b", 0)])
     b = wrappers.page_wrapper([("h1", "y", 0), ("img", "c", 0), ("p", "d", 0)])
