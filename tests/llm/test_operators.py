@@ -122,6 +122,22 @@ def test_page_text_leaves_the_frame_out(spark):
     assert got[1]["n_chars"] == len(got[1]["text"])
 
 
+def test_names_around_the_article_do_not_empty_the_page(spark):
+    """Made-up pages, each with an element around its text whose name also marks frames."""
+    text = "<h1>Title</h1><p>One two three four.</p>"
+    comments = '<div class="comment-list"><p>Me too</p></div><section id="post-comments"><p>No</p></section>'
+    pages = [
+        f'<body class="has-sidebar"><article>{text}</article>{comments}',
+        f'<body><div class="header-fixed"><article>{text}</article>{comments}</div>',
+        f'<body><article class="comments-open">{text}</article><article class="comment"><p>Yes</p></article>',
+        f'<body><div class="widget"><div class="post">{text}</div>{comments}</div>',
+        f'<body class="search"><div>{text}</div><div class="comments"><p>{"Me too. " * 50}</p></div>',
+    ]
+    rows = [(i, f"http://{i}.example/", page) for i, page in enumerate(pages)]
+    got = wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == dict.fromkeys(range(5), "Title One two three four.")
+
+
 def test_fixed_slots_inside_articles_are_left_out(spark):
     """Made-up pages of one host; an article's own paragraph that recurs stays."""
     rows, expected = [], {}
