@@ -1,7 +1,7 @@
 """Licence scan: texts that are, as a whole, a known licence or licence notice.
 
-Texts are brought to a canonical form: case, punctuation, white space, copyright lines
-and equivalent spellings no longer matter. The digest of that form is looked up among
+Texts are brought to a canonical form: case, punctuation, white space, line breaks, title
+and copyright lines and equivalent spellings no longer matter. The digest of that form is looked up among
 the digests of known texts. Whole documents are compared, and each of their lines, so
 a notice within other text is found as well.
 """
@@ -56,15 +56,40 @@ EQUIVALENTS = [
 ]
 
 
+#: Words of which the titles of licences consist.
+_TITLE = (
+    "the|a|or|of|and|mit|x11|expat|isc|zlib|libpng|apache|bsd|gnu|lesser|library|general|public|affero|free|documentation|"
+    "mozilla|creative|commons|legal|code|cc0|cc|by|sa|nc|nd|universal|attribution|sharealike|noncommercial|"
+    "noderivatives|international|artistic|unlicense|clause|zero|new|revised|simplified|modified|original|style|"
+    "software|licen[cs]es?|version|january|february|march|april|may|june|july|august|september|october|november|"
+    r"december|https?|www|org|v?\d++"
+)
+#: Title and copyright lines before the licence itself.
+_HEAD = (
+    r"\A(?:[^\p{L}\p{N}©(]*+(?:"
+    r"(?:copyright\b|\(c\)|©)[^\n]*+(?:\n|\z)"
+    r"|all rights reserved\b[^\p{L}\p{N}\n]*+(?:\n|\z)"
+    rf"|(?:[^\p{{L}}\p{{N}}\n]*+(?:{_TITLE})\b)++[^\p{{L}}\p{{N}}\n]*+\n))++"
+)
+#: Copyright lines further on. A sentence on copyright whose line happens to begin with the word stays.
+_COPYRIGHT = r"(?m)^[\s*#/;-]*+(?:copyright\s*+(?:\(c\)|©|[\[{<]|\d{4})|\(c\)\s*+(?:copyright|\d{4}|[\[{<])|©).*$"
+#: Addresses that the Free Software Foundation has had.
+_ADDRESS = (
+    r"\b(?:51 franklin st|59 temple pl|675 mass)[a-z]*(?: (?:ave|avenue|suite|\d{3}|fifth|5th|floor|cambridge|boston|ma))*"
+    r" \d{5}(?: \d{4})?(?: usa)?\b"
+)
+
+
 def canonical_text(text: F.Column) -> F.Column:
-    """The text in lower case, with words alone, without lines that begin with a copyright sign.
+    """The text in lower case, with words alone, without its title and copyright lines.
 
     White space around words counts as one space, and equivalent spellings as one.
     """
-    plain = F.lower(text)
-    plain = F.regexp_replace(plain, r"(?m)^[\s*#/;-]*(?:copyright\b|\(c\)|©).*$", " ")
+    plain = F.regexp_replace(F.lower(text), _HEAD, " ")
+    plain = F.regexp_replace(plain, _COPYRIGHT, " ")
     plain = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), EQUIVALENTS, plain)
-    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")
+    return F.trim(F.regexp_replace(F.regexp_replace(plain, _ADDRESS, " "), " +", " "))
 
 
 def text_digest(text: F.Column) -> F.Column:
@@ -76,9 +101,14 @@ def text_digest(text: F.Column) -> F.Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The licence texts and notices that come with this library: license_id, text."""
+    """The licence texts and notices that come with this library: license_id, text.
+
+    Texts with an appendix on how to apply them are also known without it.
+    """
     full = [(p.stem, p.read_text("utf-8")) for p in sorted(LICENCE_FOLDER.glob("*.txt"))]
-    return spark.createDataFrame(full + NOTICES, "license_id string, text string")
+    end = "END OF TERMS AND CONDITIONS"
+    terms = [(name, text[: text.index(end)] + more) for name, text in full if end in text for more in ("", end)]
+    return spark.createDataFrame(full + terms + NOTICES, "license_id string, text string")
 
 
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import textwrap
 import zlib
 
 import numpy as np
@@ -218,6 +219,23 @@ def test_licence_text_matches_whatever_its_case_and_spelling(spark):
     assert got == {(1, "document", 0, "MIT"), (2, "line", 2, "MIT")}
 
 
+def test_whole_licences_match_whatever_their_title_and_line_breaks(spark):
+    known = licences.known_licences(spark)
+    full = {p.stem: p.read_text("utf-8") for p in licences.LICENCE_FOLDER.glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"} <= set(full)
+    mit = full["MIT"].partition("\n")[2]
+    texts = [(name, text) for name, text in full.items()]
+    texts += [("MIT", "The MIT License (MIT)\n=====\n" + mit), ("MIT", mit), ("MIT", mit[mit.index("Permission") :])]
+    texts += [("BSD-2-Clause", full["BSD-2-Clause"].replace("holders>", "holders>\nAll rights reserved.", 1))]
+    for name in ("Apache-2.0", "GPL-2.0"):
+        terms = full[name][: full[name].index("END OF TERMS")]
+        *head, body = terms.split("\n\n", 3)
+        texts += [(name, terms), (name, "\n\n".join([*head, *textwrap.wrap(body, 50)]))]
+    texts.append(("GPL-2.0", full["GPL-2.0"].replace("51 Franklin Street, Fifth Floor", "59 Temple Place, Suite 330")))
+    found = licences.scan_licences(documents(spark, [t for _, t in texts], 0), known).where("scope = 'document'").collect()
+    assert sorted((r["doc_id"], r["license_id"]) for r in found) == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     runs = np.sort(rng.integers(0, 1 << 62, 300, dtype=np.uint64))
