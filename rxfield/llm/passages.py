@@ -1,6 +1,7 @@
 """Removal of passages that repeat across documents, found as runs of sentences.
 
-Texts are cut into sentences, and long sentences into their clauses. Every run of
+Texts are cut into sentences and clauses, and long clauses where their words say so, so
+that a passage is cut alike wherever it stands. Every run of
 several consecutive ones is hashed, and equal hashes are brought together over the
 whole corpus. A run that occurs more than once stays where it comes first, by document
 id and place; everywhere else the sentences it covers are cut out.
@@ -9,6 +10,7 @@ id and place; everywhere else the sentences it covers are cut out.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,24 +24,63 @@ from rxfield.llm.common import read_table, written
 #: A run has at least so many pieces and words; shorter repeats are ordinary language.
 RUN_PIECES = 3
 RUN_WORDS = 20
-#: A clause with more words is cut again, every so many words.
+#: A clause with more words is cut again, into pieces of at most so many words.
 PIECE_WORDS = 12
 
 #: Longer than any text.
 _REST = 2_000_000_000
-_MARKS = ".,;:!?\n"
+_MARKS = ".,;:!?\n。、，；：！？．｡､।॥،؛؟۔።፣"
+_ENDS = _MARKS + " \t\r"
 _PIECES = re.compile(rf"[^{_MARKS}]*[{_MARKS}]+\s*|[^{_MARKS}]+")
-_LONG = re.compile(rf"(?:\S+\s+){{{PIECE_WORDS}}}|.+", re.S)
+#: Scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese. Two characters count as a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_CHARACTER = re.compile(f"[{_UNSPACED}]")
+_BLANKS = r" \t\n\r\f\v"
+_WORDS = re.compile(rf"[{_BLANKS}]*[^{_BLANKS}]+[{_BLANKS}]*")
+_MIXED_WORDS = re.compile(rf"[{_BLANKS}]*(?:[{_UNSPACED}]|[^{_BLANKS}{_UNSPACED}]+)[{_BLANKS}]*")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
+def is_unspaced(text: str) -> bool:
+    """Whether the text holds characters of a script without spaces."""
+    return not text.isascii() and _CHARACTER.search(text) is not None
+
+
+def half_words(text: str) -> int:
+    """Twice the number of words, in a text that may hold scripts without spaces."""
+    rest, characters = _CHARACTER.subn(" ", text)
+    return characters + 2 * len(rest.split())
+
+
+def clause_pieces(clause: str, unspaced: bool) -> list[str]:
+    """A long clause, cut between the two words with the lowest hash of every window of places.
+
+    So what stands before a passage moves no cuts but those among the passage's first words.
+    """
+    words = (_MIXED_WORDS if unspaced else _WORDS).findall(clause) or [clause]
+    plain = [w.strip().encode("utf-8", "replace") for w in words] if unspaced else clause.lower().encode("utf-8", "replace").split()
+    hashes = [zlib.crc32(b, zlib.crc32(a)) for a, b in zip(plain, plain[1:])]
+    cuts, lowest = [0], -1
+    for first in range(len(hashes) - PIECE_WORDS + 1):
+        last = first + PIECE_WORDS - 1
+        if lowest < first:
+            lowest = min(range(first, last + 1), key=hashes.__getitem__)
+        elif hashes[last] < hashes[lowest]:
+            lowest = last
+        else:
+            continue
+        cuts.append(lowest + 1)
+    return ["".join(words[i:j]) for i, j in zip(cuts, [*cuts[1:], len(words)])]
+
+
 def text_pieces(text: str) -> list[str]:
     """The text cut into sentences and clauses; joined again they are the text."""
     out = []
+    unspaced = is_unspaced(text)
     for piece in _PIECES.findall(text):
-        if piece.count(" ") > PIECE_WORDS:
-            out += _LONG.findall(piece)
+        if piece.count(" ") > PIECE_WORDS or (unspaced and half_words(piece) > 2 * PIECE_WORDS):
+            out += clause_pieces(piece, unspaced)
         else:
             out.append(piece)
     return out
@@ -57,16 +98,17 @@ def sentence_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if n < RUN_PIECES:
         return np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
     digest = xxhash.xxh3_64_intdigest
-    hashes = np.fromiter((digest(p.strip(" .,;:!?\n\t\r").lower()) for p in pieces), np.uint64, n)
-    words = np.concatenate([[0], np.cumsum([len(p.split()) for p in pieces])])
+    hashes = np.fromiter((digest(p.strip(_ENDS).lower()) for p in pieces), np.uint64, n)
+    counts = [half_words(p) for p in pieces] if is_unspaced(text) else [2 * len(p.split()) for p in pieces]
+    words = np.concatenate([[0], np.cumsum(counts)])
     ends = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
     powers = np.full(n + 1, _BASE)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:n])])
     at = np.arange(n + 1)
-    onward = np.maximum(np.searchsorted(words, words + RUN_WORDS), at + RUN_PIECES)
-    back = np.minimum(np.searchsorted(words, words - RUN_WORDS, side="right") - 1, at - RUN_PIECES)
+    onward = np.maximum(np.searchsorted(words, words + 2 * RUN_WORDS), at + RUN_PIECES)
+    back = np.minimum(np.searchsorted(words, words - 2 * RUN_WORDS, side="right") - 1, at - RUN_PIECES)
     first = np.concatenate([at[onward <= n], back[back >= 0]])
     last = np.concatenate([onward[onward <= n], at[back >= 0]])
     runs = np.unique(first * (n + 1) + last)

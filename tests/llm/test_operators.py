@@ -177,6 +177,21 @@ def test_repeated_passage_stays_only_where_it_comes_first(spark):
     assert passage[60:-60] not in got[1] and words(3, 32) in got[1] and words(4, 40)[60:] in got[1]
 
 
+def test_passages_without_marks_are_found_in_any_script(spark):
+    """Made-up passages inside long clauses, after a different number of other words each time."""
+    rng = np.random.default_rng(7)
+    chinese = ["".join(map(chr, rng.integers(0x4E00, 0x9000, 150))) for _ in range(5)]
+    plain = [words(seed, 70).replace(".", "") for seed in range(200, 205)]
+    for passage, *others in (plain, chinese):
+        joint = " " if passage[6] == " " else ""
+        texts = [joint.join([a[: 7 * k], passage, b]) for a, b, k in zip(others[:2], others[2:], (3, 8))]
+        got = [r["text"] for r in passages.without_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()]
+        assert got[0] == texts[0] and passage[len(passage) // 3 : -len(passage) // 3] not in got[1]
+        assert got[1].startswith(others[1][:56]) and got[1].endswith(others[3])
+    for text in ("", " " * 30, "\n\n", " x" * 40, "\u3000" * 30, chinese[0] + " a b。" + chinese[1]):
+        assert "".join(passages.text_pieces(text)) == text
+
+
 def test_edited_benchmark_items_are_found(spark):
     items = [words(i, 30) for i in range(20)]
     benchmark = spark.createDataFrame([*enumerate(items), (50, None), (51, "too short")], "item_id long, text string")
