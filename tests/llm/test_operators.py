@@ -161,6 +161,17 @@ def test_wrapper_finds_optional_and_repeated_groups():
     json.dumps(found)
 
 
+def test_wrappers_of_a_large_host_are_merged_in_bounded_parts(spark, monkeypatch):
+    rows = spark.range(30_000).select(F.lit("a").alias("host"), F.col("id").cast("string").alias("wrapper"))
+    sizes = [r["count"] for r in wrappers.in_parts(rows).groupBy("host", "part").count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) <= wrappers.MERGED_AT_ONCE
+    monkeypatch.setattr(wrappers, "MERGED_AT_ONCE", 4)
+    # Made-up pages, each with a layout of its own.
+    pages = [(i, "http://a.example/", "<article>" + f"<h2>{i}</h2><p>b</p><p>c</p>" * (i + 1) + f"<h{i % 3 + 3}>d") for i in range(20)]
+    found = wrappers.infer_wrappers(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(found) == 1 and {"article/h3", "article/h4", "article/h5"} <= {s for g in json.loads(found[0]["wrapper"]) for s in g["unit"]}
+
+
 def test_quality_follows_text_and_site(spark):
     texts = [words(i, 80) if i % 3 else "!! ".join(["SPAM"] * 60) for i in range(150)]
     docs = documents(spark, texts)
