@@ -60,6 +60,10 @@ class TargetStore:
         """Committed rows of a target, with its declared target schema."""
         return self.folder(spec).read(spec.target_schema).drop("_part")
 
+    def clear(self, spec: TableSpec) -> None:
+        """Empties a target, or creates it empty."""
+        self.folder(spec).clear()
+
     def append(self, spec: TableSpec, batch: DataFrame, rows: int) -> str:
         """Writes a batch, by column name and declared type, as a new committed load."""
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.target_schema.fields]
@@ -156,13 +160,11 @@ TARGET_COLUMNS_SCHEMA = (
 
 
 def reset_targets(store: TargetStore) -> list[tuple]:
-    """Creates every target of ``store``, typed and empty; returns a row for each column.
-
-    ``store`` should name a new folder: nothing that exists is removed.
-    """
+    """Leaves every target of ``store`` typed and empty, whatever it held; returns a row for each column."""
+    with ThreadPoolExecutor(max_workers=len(TABLES)) as pool:
+        list(pool.map(store.clear, TABLES))
     rows = []
     for spec in TABLES:
-        store.append(spec, store.spark.createDataFrame([], spec.target_schema), 0)
         limits = dict(spec.text_limits)
         parents = {fk.column: SPECS[fk.parent].target_name for fk in spec.foreign_keys}
         for position, column in enumerate(spec.target_schema.fields, 1):
@@ -175,10 +177,9 @@ def reset_targets(store: TargetStore) -> list[tuple]:
     return rows
 
 
-def schema_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sets up empty targets for the tables of a folder, so that a load can start over."""
-    store = TargetStore(spark, f"{new_run_dir(spark, 'schema_reset')}/targets")
-    return spark.createDataFrame(reset_targets(store), TARGET_COLUMNS_SCHEMA)
+def schema_reset(spark: SparkSession, targets_root: str) -> DataFrame:
+    """Sets up the eight targets under a folder anew, typed and empty, so that a load can start over."""
+    return spark.createDataFrame(reset_targets(TargetStore(spark, targets_root)), TARGET_COLUMNS_SCHEMA)
 
 
 def load_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
