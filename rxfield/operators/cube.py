@@ -70,5 +70,5 @@ WITH s AS (
 SELECT month, therapeutic_area, geographic_area, specialty, CAST(sum(sale_amount) AS DECIMAL(25,2)) AS total_sales,
        count(*) AS n_sales, count(DISTINCT hcp_id) AS n_hcps
 FROM s GROUP BY CUBE (month, therapeutic_area, geographic_area, specialty)
-HAVING grouping(month) = 1 OR month IS NOT NULL
+HAVING (grouping(month) = 1 OR month IS NOT NULL) AND count(*) > 0
 """

@@ -51,6 +51,24 @@ def number_in_stored_order(df: DataFrame, start: int | Column = 0, name: str = "
     return numbered.drop("_before", "_first")
 
 
+#: Stored rows of a file that are numbered together.
+NUMBERED_TOGETHER = 1_000_000
+
+
+def number_in_order(df: DataFrame, name: str) -> DataFrame:
+    """Numbers rows 1, 2, ... in stored order, for some of a table's rows that may have gaps between them.
+
+    ``df`` carries ``_file`` and ``_row`` as for :func:`number_in_stored_order`; both are dropped.
+    """
+    stretch = F.floor(F.col("_row") / NUMBERED_TOGETHER)
+    rows = df.withColumn("_stretch", F.struct("_file", stretch.alias("part")))
+    offsets = _offsets(rows.groupBy("_stretch").agg(F.count(F.lit(1)).alias("_n")), "_stretch")
+    within = F.row_number().over(Window.partitionBy("_stretch").orderBy("_row"))
+    numbered = rows.withColumn("_place", within).join(offsets, "_stretch")
+    number = (F.col("_before") + F.col("_place")).cast("bigint").alias(name)
+    return numbered.select(number, *[c for c in df.columns if c not in ("_file", "_row")])
+
+
 def exact_holdout(
     df: DataFrame,
     share: float = 0.2,

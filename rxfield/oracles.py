@@ -8,7 +8,21 @@ on stored row order have no statement.
 
 from __future__ import annotations
 
-from rxfield.operators import engagement, enrich, features, forest, insights, milestones, quality, reports
+from rxfield.operators import (
+    allocation,
+    conform,
+    cube,
+    engagement,
+    enrich,
+    features,
+    forest,
+    insights,
+    milestones,
+    quality,
+    reports,
+    timeline,
+)
+from rxfield.plans import cleaning
 from rxfield.sources import tables
 from rxfield.streaming import aggregates, ingest
 
@@ -46,6 +60,12 @@ def oracle_queries() -> dict[str, str]:
         "sales_weekday_profile": insights.SALES_WEEKDAY_PROFILE_SQL,
         "sale_resend_audit": insights.SALE_RESEND_AUDIT_SQL,
         "rep_territory_coverage": insights.REP_TERRITORY_COVERAGE_SQL,
+        "engagement_before_sale": timeline.ENGAGEMENT_BEFORE_SALE_SQL,
+        "contact_attribution": timeline.CONTACT_ATTRIBUTION_SQL,
+        "dashboard_cube": cube.DASHBOARD_CUBE_SQL,
+        "rep_allocation": allocation.REP_ALLOCATION_SQL,
+        "clean_load": cleaning.CLEAN_LOAD_SQL,
+        "conformed_categories": conform.CONFORMED_CATEGORIES_SQL,
         "validation_report": quality.VALIDATION_REPORT_SQL,
         "primary_key_check": quality.PRIMARY_KEY_CHECK_SQL,
         "foreign_key_check": quality.FOREIGN_KEY_CHECK_SQL,

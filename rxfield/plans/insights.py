@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxfield.operators import engagement, insights, reports
+from rxfield.operators import allocation, cube, engagement, insights, reports, timeline
 from rxfield.sources.tables import SalesTables
 
 
@@ -107,3 +107,23 @@ def sale_resend_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rep_territory_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = SalesTables(spark, tables_dir)
     return insights.rep_territory_coverage(t.sales, t.sales_reps, t.territories)
+
+
+def engagement_before_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return timeline.engagement_before_sale(t.sales, t.interactions)
+
+
+def contact_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return timeline.contact_attribution(t.sales, t.interactions)
+
+
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return cube.dashboard_cube(t.sales, t.products, t.territories, t.hcps)
+
+
+def rep_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = SalesTables(spark, tables_dir)
+    return allocation.rep_allocation(t.territories, t.sales_reps, t.sales)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rxfield.operators import engagement, insights
+from rxfield.operators import allocation, cube, engagement, insights, timeline
 from rxfield.plans import insights as jobs
 from tests.conftest import duck_for
 from tests.helpers import assert_same_rows
@@ -29,6 +29,9 @@ CASES = [
     ("sales_weekday_profile", insights.SALES_WEEKDAY_PROFILE_SQL),
     ("sale_resend_audit", insights.SALE_RESEND_AUDIT_SQL),
     ("rep_territory_coverage", insights.REP_TERRITORY_COVERAGE_SQL),
+    ("engagement_before_sale", timeline.ENGAGEMENT_BEFORE_SALE_SQL),
+    ("dashboard_cube", cube.DASHBOARD_CUBE_SQL),
+    ("rep_allocation", allocation.REP_ALLOCATION_SQL),
 ]
 
 

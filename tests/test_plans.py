@@ -20,7 +20,8 @@ LAZY_JOBS = {
         "territory_drivers", "interaction_type_mix", "rep_interaction_activity", "engaged_hcps_without_sales",
         "hcp_territory_mismatch", "territory_segment_mix", "monthly_interaction_trend", "territory_realignment",
         "targeted_hcp_engagement", "product_focus", "monthly_sales_by_area", "specialty_sales", "rep_region_sales",
-        "rep_reach_approx", "sales_weekday_profile", "sale_resend_audit", "rep_territory_coverage")},
+        "rep_reach_approx", "sales_weekday_profile", "sale_resend_audit", "rep_territory_coverage",
+        "engagement_before_sale", "contact_attribution", "dashboard_cube", "rep_allocation")},
     **{n: getattr(quality, n) for n in (
         "validation_report", "primary_key_check", "foreign_key_check", "not_null_check", "type_conformance",
         "surrogate_keys", "expand_milestones", "journey_bottlenecks")},
