@@ -68,7 +68,7 @@ def _sequences(docs: DataFrame, tokens: int, key: int, shards: int, ranks_path:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        encode, split = encoder().encode_ordinary, TaskContext.get().partitionId()
+        encode, split = encoder(), TaskContext.get().partitionId()
         made, rest = 0, np.empty(0, dtype="<u2")
 
         def rows(ids: np.ndarray, last: int) -> pd.DataFrame:

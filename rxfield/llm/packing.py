@@ -45,7 +45,7 @@ def tokenised_pieces(
     encoder = text_encoder(docs.sparkSession, ranks_path)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder().encode_ordinary
+        encode = encoder()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
