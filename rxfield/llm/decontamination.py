@@ -8,8 +8,8 @@ and enough repetitions with other walks and places reach the wanted recall. Wind
 long as an item are looked up that way, and what agrees is verified by its exact edit
 distance.
 
-Windows are only formed around four words in a row that some item has too. A window
-within the allowed distance always has such words, so this loses nothing.
+Windows are only formed around a few words in a row that some item has too: as many, up
+to four, as the allowed edits must leave together somewhere, so this loses nothing.
 """
 
 from __future__ import annotations
@@ -31,11 +31,13 @@ EDITS = 0.2
 SAMPLED_PLACES = 2
 PLACE_AGREEMENT = 0.5
 RECALL = 0.99
-#: Items with fewer words are no evidence of a leak and are left out.
+#: Items with fewer words must occur without any edit.
 LEAST_WORDS = 8
+#: Items with fewer words are ordinary language; they count only where they are a whole text.
+LEAST_PHRASE = 4
 #: Bytes of item text that are compared with the documents at a time.
 BLOCK_BYTES = 16_000_000
-_GRAM = 4
+_MOST_GRAM = 4
 _END = "\"'`.,;:!?()[]{}<>*#$%&|-_/\\"
 
 
@@ -49,6 +51,17 @@ def repetitions(recall: float = RECALL) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - PLACE_AGREEMENT**SAMPLED_PLACES))
 
 
+def allowed_edits(words: int) -> int:
+    """Edits that an item of so many words may have."""
+    return int(EDITS * words) if words >= LEAST_WORDS else 0
+
+
+def gram_words(words: int) -> int:
+    """Words in a row, at most four, that every allowed edit of an item leaves somewhere."""
+    edits = allowed_edits(words)
+    return min(_MOST_GRAM, math.ceil((words - edits) / (edits + 1)))
+
+
 def walk_hashes(windows: np.ndarray, seed: int) -> np.ndarray:
     """One hash for each row of word numbers: sampled places of its random walk.
 
@@ -87,13 +100,13 @@ def best_place(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best
 
 
-def _grams(ids: np.ndarray) -> np.ndarray:
-    """A hash for every four words in a row."""
-    if len(ids) < _GRAM:
+def _grams(ids: np.ndarray, size: int) -> np.ndarray:
+    """A hash for every ``size`` words in a row."""
+    if len(ids) < size:
         return np.empty(0, dtype=np.uint64)
-    out = np.zeros(len(ids) - _GRAM + 1, dtype=np.uint64)
-    for i in range(_GRAM):
-        out = (out + ids[i : len(ids) - _GRAM + 1 + i].astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
+    out = np.zeros(len(ids) - size + 1, dtype=np.uint64)
+    for i in range(size):
+        out = (out + ids[i : len(ids) - size + 1 + i].astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
         out ^= out >> np.uint64(32)
     return out
 
@@ -103,18 +116,18 @@ class ItemIndex:
 
     def __init__(self, item_ids: list, texts: list[str]):
         words = [words_of(t) for t in texts]
-        kept = [i for i, w in enumerate(words) if len(w) >= LEAST_WORDS]
+        kept = [i for i, w in enumerate(words) if w]
         self.item_ids = [item_ids[i] for i in kept]
         numbers: dict[str, int] = {}
         self.items = [np.array([numbers.setdefault(w, len(numbers) + 1) for w in words[i]]) for i in kept]
         self.numbers = numbers
         self.hashes = repetitions()
-        lengths: dict[int, set[int]] = defaultdict(set)
+        self.lengths: dict[int, dict[int, set[int]]] = defaultdict(dict)
         for item in self.items:
-            for g in _grams(item).tolist():
-                lengths[g].add(len(item))
-        self.lengths = dict(lengths)
-        self.grams = np.array(sorted(lengths), dtype=np.uint64)
+            size = gram_words(len(item))
+            for g in _grams(item, size).tolist():
+                self.lengths[size].setdefault(g, set()).add(len(item))
+        self.grams = {size: np.array(sorted(found), dtype=np.uint64) for size, found in self.lengths.items()}
         self.buckets: dict[tuple, list[int]] = defaultdict(list)
         by_length: dict[int, list[int]] = defaultdict(list)
         for i, item in enumerate(self.items):
@@ -133,17 +146,19 @@ class ItemIndex:
     def leaks(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, edits, end) for every item that one of the texts, given as word numbers, holds."""
         bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-        if not len(self.grams) or not bounds[-1]:
+        if not self.grams or not bounds[-1]:
             return
         ids = np.concatenate(texts)
-        grams = _grams(ids)
-        near = np.searchsorted(self.grams, grams)
-        hits = np.flatnonzero(self.grams[np.minimum(near, len(self.grams) - 1)] == grams)
-        owners = np.searchsorted(bounds, hits, side="right") - 1
         starts: dict[int, set[int]] = defaultdict(set)
-        for at, low in zip(hits.tolist(), bounds[owners].tolist()):
-            for length in self.lengths[int(grams[at])]:
-                starts[length].update(range(max(low, at + _GRAM - length), at + 1))
+        for size, known in self.grams.items():
+            grams = _grams(ids, size)
+            near = np.searchsorted(known, grams)
+            hits = np.flatnonzero(known[np.minimum(near, len(known) - 1)] == grams)
+            owners = np.searchsorted(bounds, hits, side="right") - 1
+            for at, low, high in zip(hits.tolist(), bounds[owners].tolist(), bounds[owners + 1].tolist()):
+                for length in self.lengths[size][int(grams[at])]:
+                    if length >= LEAST_PHRASE or length == high - low:
+                        starts[length].update(range(max(low, at + size - length), at + 1))
         found: dict[tuple[int, int], set[int]] = defaultdict(set)
         for length, places in starts.items():
             at = np.array(sorted(places))
@@ -158,7 +173,7 @@ class ItemIndex:
                             found[owner[i], item].add(int(at[i]))
         for (text, item), places in sorted(found.items()):
             words, low, high = self.items[item], bounds[text], bounds[text + 1]
-            allowed = int(EDITS * len(words))
+            allowed = allowed_edits(len(words))
             best, reach = None, -1
             for place in sorted(places):
                 if place < reach:
@@ -175,10 +190,11 @@ class ItemIndex:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every document and benchmark item that it holds: doc_id, item_id, edits, item_words, end_word.
 
-    An item counts as held if at most a fifth of its words need an edit. ``end_word`` is
+    An item counts as held if at most a fifth of its words need an edit. Items of fewer than
+    eight words must occur unchanged, and those of fewer than four be the whole text. ``end_word`` is
     the number of the text's words up to the end of the closest match. Large benchmarks are compared block by
-    block, so what tasks hold of them is bounded. Items that are NULL or have fewer than
-    eight words are left out; NULL and empty documents hold nothing; repeated rows
+    block, so what tasks hold of them is bounded. Items that are NULL or have no
+    words are left out; NULL and empty documents hold nothing; repeated rows
     are reported each time.
     """
     items = benchmark.select("item_id", F.col("text").cast("string")).where("text is not null")
