@@ -27,6 +27,11 @@ RUN_WORDS = 20
 #: A clause with more words is cut again, into pieces of at most so many words.
 PIECE_WORDS = 12
 
+#: Bits for each repeated hash in the map that tells which runs to locate, and bits it has at most.
+BITS_PER_HASH, MOST_BITS = 16, 1 << 29
+#: Bytes of the map that Spark's bitmap functions build at a time.
+_MAP_PART = 4096
+
 #: Longer than any text.
 _REST = 2_000_000_000
 _MARKS = ".,;:!?\n。、，；：！？．｡､।॥،؛؟۔።፣"
@@ -121,24 +126,58 @@ def sentence_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys.view(np.int64), ends[first].astype(np.int32), ends[last].astype(np.int32)
 
 
+def hash_map(hashes: DataFrame) -> np.ndarray:
+    """A bit map in which every hash in ``hashes`` (one column, run, no value twice) has its bit set.
+
+    Its size follows the number of hashes, up to 64 MB. In a fuller map more other hashes
+    find a bit set, so it may let too much through, but never too little.
+    """
+    size = min(MOST_BITS, 1 << max(20, (BITS_PER_HASH * hashes.count()).bit_length()))
+    bit = F.col("run").bitwiseAND(F.lit(size - 1))
+    place = bit.bitwiseAND(F.lit(8 * _MAP_PART - 1))
+    parts = hashes.groupBy(F.floor(bit / (8 * _MAP_PART)).alias("part")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    out = np.zeros((size // 8 // _MAP_PART, _MAP_PART), np.uint8)
+    for row in parts.toLocalIterator():
+        out[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.reshape(-1)
+
+
+def in_map(held: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each hash, whether its bit in the map is set."""
+    bit = hashes & (8 * len(held) - 1)
+    return (held[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """What stays of each document that repeats others: doc_id and ``kept``.
 
     ``kept`` holds (start, length) ranges of characters. Documents that stay whole are
-    not returned.
+    not returned. First only hashes are counted; then the runs whose hash seems to
+    repeat are located, so most runs never leave the task that reads their text.
     """
 
-    def hash_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list]]:
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part = batch.iloc[first : first + 256]
-                runs = [sentence_runs(t) for t in part["text"]]
-                keys, starts, ends = (np.concatenate([r[i] for r in runs]) if runs else [] for i in range(3))
-                ids = np.repeat(part["doc_id"].to_numpy(), [len(r[0]) for r in runs])
-                yield pd.DataFrame({"run": keys, "doc_id": ids, "start": starts, "end": ends})
+                yield part["doc_id"].to_numpy(), [sentence_runs(t) for t in part["text"]]
+
+    def hashes_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, runs in hashed(batches):
+            yield pd.DataFrame({"run": np.concatenate([r[0] for r in runs])})
+
+    def located(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for ids, runs in hashed(batches):
+            keys, starts, ends = (np.concatenate([r[i] for r in runs]) for i in range(3))
+            owners = np.repeat(ids, [len(r[0]) for r in runs])
+            rows = pd.DataFrame({"run": keys, "doc_id": owners, "start": starts, "end": ends})
+            yield rows[in_map(stored.value, keys)]
 
     usable = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
-    runs = usable.mapInPandas(hash_runs, "run long, doc_id long, start int, end int")
+    counts = usable.mapInPandas(hashes_only, "run long").groupBy("run").count()
+    again = written(counts.where("count > 1").select("run"), "passage-hashes")
+    stored = docs.sparkSession.sparkContext.broadcast(hash_map(again))
+    runs = written(usable.mapInPandas(located, "run long, doc_id long, start int, end int"), "passage-runs")
     place = F.struct("doc_id", "start")
     repeated = (
         runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("times"))

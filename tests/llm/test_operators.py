@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import textwrap
 import zlib
 
@@ -188,6 +189,32 @@ def test_repeated_passage_stays_only_where_it_comes_first(spark):
     assert passage[60:-60] not in got[1] and words(3, 32) in got[1] and words(4, 40)[60:] in got[1]
 
 
+@pytest.mark.parametrize("most_bits", [1 << 15, 1 << 29])
+def test_cuts_equal_those_of_a_plain_count_of_runs(spark, monkeypatch, most_bits):
+    """Also where the map of repeated runs is so small that it lets others through."""
+    monkeypatch.setattr(passages, "MOST_BITS", most_bits)
+    rng = random.Random(5)
+    stock = [" ".join(f"w{rng.randrange(400)}" for _ in range(rng.randrange(4, 12))) + "." for _ in range(150)]
+    texts = [" ".join(rng.choices(stock, k=rng.randrange(12))) for _ in range(40)]
+    texts += [" ".join(stock[i : i + 8]) for i in range(0, 140, 5)] + [texts[3], "", texts[3]]
+    places = {}
+    for doc, text in enumerate(texts):
+        for _, start, end in zip(*passages.sentence_runs(text)):
+            places.setdefault(text[start:end].strip(), []).append((doc, start, end))
+    expected = []
+    for doc, text in enumerate(texts):
+        gone = set()
+        for found in places.values():
+            for d, start, end in found:
+                if d == doc and (d, start) != min(found)[:2]:
+                    gone.update(range(start, end))
+        expected.append("".join(c for i, c in enumerate(text) if i not in gone))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = passages.without_repeated_passages(docs).collect()
+    assert [r["text"] for r in sorted(rows)] == expected
+    assert expected != texts
+
+
 def test_passages_without_marks_are_found_in_any_script(spark):
     """Made-up passages inside long clauses, after a different number of other words each time."""
     rng = np.random.default_rng(7)
@@ -217,6 +244,25 @@ def test_edited_benchmark_items_are_found(spark):
     assert got == {(i + 1, i): 3 for i in range(20)}
 
 
+def test_short_benchmark_items_are_found_unchanged(spark):
+    """Made-up items of 1 to 7 words, each in a document as it is, and with one word replaced."""
+    items = [words(300 + n, n) for n in range(1, 8)]
+    texts = [f"{words(400, 20)} {item} {words(401, 20)}" for item in items]
+    texts += [f"{words(400, 20)} {item.rsplit(' ', 1)[0]} other {words(401, 20)}" for item in items] + items
+    benchmark = spark.createDataFrame(list(enumerate(items, 1)), "item_id long, text string")
+    found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(n, n) for n in range(4, 8)} | {(14 + n, n) for n in range(1, 8)}
+    assert all(r["edits"] == 0 for r in found)
+
+
+def test_allowed_edits_leave_words_to_search_by():
+    """However evenly the edits are spread, some words in a row stay as they are."""
+    for n in range(1, 60):
+        edits, size = decontamination.allowed_edits(n), decontamination.gram_words(n)
+        spread = [(i + 1) * (n - edits) // (edits + 1) - i * (n - edits) // (edits + 1) for i in range(edits + 1)]
+        assert size == min(4, max(spread))
+
+
 def test_neighbours_agree_with_brute_force(spark, sf001):
     table = spark.read.parquet(f"{sf001}/embeddings.parquet")
     odd = spark.createDataFrame([(900001, None), (900002, [0.0] * 64), (900003, [float("nan")] * 64)], "vec_id long, embedding array<float>")
