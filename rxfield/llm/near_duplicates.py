@@ -152,7 +152,10 @@ def bag_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _stored_runs(ids: DataFrame, docs: DataFrame) -> DataFrame:
-    """The hashed runs of the documents in ``ids`` (one column, id): id, runs."""
+    """The hashed runs of the documents in ``ids`` (one column, id), written once: id, runs.
+
+    Repeated rows are still in it.
+    """
 
     def bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         runs = Runs()
@@ -163,11 +166,16 @@ def _stored_runs(ids: DataFrame, docs: DataFrame) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     texts = texts.join(ids.distinct(), "id", "left_semi")
-    return written(texts.mapInPandas(bags, "id long, runs binary"), "duplicate-runs").dropDuplicates(["id"])
+    return written(texts.mapInPandas(bags, "id long, runs binary"), "duplicate-runs")
+
+
+def _only(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``stored`` for ``ids``; few ids are broadcast, and then nothing else is shuffled."""
+    return stored.join(ids.distinct(), "id", "left_semi")
 
 
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (id, hub) whose texts are similar enough, by their full multisets."""
+def verified(pairs: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (id, hub) that are similar enough, by the full multisets in ``stored`` (id, runs)."""
 
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series(
@@ -176,7 +184,7 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         )
 
     similar.__annotations__ = {"a": pd.Series, "b": pd.Series, "return": pd.Series}
-    stored = _stored_runs(pairs.select("id").union(pairs.select("hub")), docs)
+    stored = stored.dropDuplicates(["id"])
     both = pairs.join(stored, "id").join(stored.select(F.col("id").alias("hub"), F.col("runs").alias("hub_runs")), "hub")
     return both.where(F.pandas_udf(similar, "boolean")("runs", "hub_runs")).select("id", "hub")
 
@@ -223,7 +231,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     weight = members.groupBy("id").agg(F.sum("size").alias("weight"))
     members = written(members.drop("size").join(weight, "id"), "duplicate-groups")
 
-    links = tried = roots = None
+    stored = _stored_runs(members.select("id"), docs)
+    tried = roots = None
     while not members.isEmpty():
         rank = F.struct("weight", (-F.col("id")).alias("order"))
         hubs = members.groupBy("band").agg(F.max_by("id", rank).alias("hub"))
@@ -236,13 +245,15 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
             pairs = pairs.select("id", "hub").join(tried, ["id", "hub"], "left_anti")
             pairs = _with_root(_with_root(pairs, roots, "id"), roots, "hub").where("id_root != hub_root").select("id", "hub")
         pairs = written(pairs, "duplicate-pairs")
-        found = written(verified(pairs, docs), "duplicate-links")
+        # The first pairs need nearly all stored runs, later ones few.
+        runs = stored if tried is None else _only(stored, pairs.select("id").union(pairs.select("hub")))
+        found = written(verified(pairs, runs), "duplicate-links")
         if found.isEmpty() and tried is not None:
-            last = written(_last_links(members, roots, table, docs), "duplicate-links")
-            roots = roots if last.isEmpty() else connected(links.union(last))
+            last = written(_last_links(members, roots, table, stored), "duplicate-links")
+            roots = roots if last.isEmpty() else connected(roots.union(last))
             break
-        links = found if links is None else links.union(found)
-        roots = connected(links)
+        # Classes so far stand for all earlier links.
+        roots = connected(found if roots is None else roots.union(found))
         # Groups that lie within one class are done; in the others a hub has had its turn.
         rooted = _with_root(members if tried is None else members.join(hubs.withColumnRenamed("hub", "id"), ["band", "id"], "left_anti"), roots, "id")
         mixed = rooted.groupBy("band").agg(F.min("id_root").alias("a"), F.max("id_root").alias("b")).where("a != b")
@@ -258,7 +269,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     )
 
 
-def _last_links(members: DataFrame, roots: DataFrame, table: DataFrame, docs: DataFrame) -> DataFrame:
+def _last_links(members: DataFrame, roots: DataFrame, table: DataFrame, stored: DataFrame) -> DataFrame:
     """Links between different classes that share a group, found without forming pairs: id, hub.
 
     Each group is dealt into blocks of bounded size, and a task compares two blocks. Two
@@ -267,7 +278,7 @@ def _last_links(members: DataFrame, roots: DataFrame, table: DataFrame, docs: Da
     rooted = _with_root(members.select("band", "id"), roots, "id")
     blocks = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
     bands = table.select(F.col("doc_id").alias("id"), "bands").join(members.select("id").distinct(), "id", "left_semi")
-    stored = written(_stored_runs(members.select("id"), docs).join(bands.dropDuplicates(["id"]), "id"), "duplicate-runs")
+    stored = _only(stored, members.select("id")).dropDuplicates(["id"]).join(bands.dropDuplicates(["id"]), "id")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = (
         rooted.join(blocks, "band").withColumn("own", own)
