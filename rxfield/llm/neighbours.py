@@ -6,8 +6,13 @@ whose centre has the largest inner product with the query. How many leaves it vi
 calibrated: for some queries the true neighbours are found by comparing them with all vectors,
 and the visits are widened until the leaves hold the wanted share of those.
 
-Equal vectors are filed once, with their smallest ids, and large leaves are split, so
-neither a frequent vector nor a dense region ends up in one task.
+Equal vectors are filed once, with their smallest ids. A task compares one slice of the
+queries with one tile, a bounded number of vectors from neighbouring leaves, and returns a
+single list for each query. So neither a frequent vector nor a dense region ends up in one
+task, and what is shuffled does not grow with the number of leaves a query visits.
+
+Vectors that lie evenly in all directions leave little to skip: the wanted share of true
+neighbours is then spread over most leaves, and the calibrated visits show it.
 """
 
 from __future__ import annotations
@@ -29,8 +34,10 @@ NEIGHBOURS = 20
 TRAINING_VECTORS = 20_000
 #: Vectors that a leaf should hold.
 LEAF_VECTORS = 512
-#: Most vectors of one leaf that a task compares at a time.
-LEAF_PART = 4096
+#: Most vector components in one tile: 16 MB in double precision.
+TILE_VALUES = 1 << 21
+#: Queries that a task compares with its tile.
+SLICE_QUERIES = 1024
 BRANCHES = 8
 #: Share of true neighbours that the calibrated visits must find, and the queries it is measured on.
 RECALL = 0.97
@@ -124,14 +131,18 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.array(column.tolist(), dtype=np.float64).reshape(len(column), -1)
 
 
-def _top(scores: np.ndarray, ids: np.ndarray, most: int) -> np.ndarray:
-    """Columns of the ``most`` largest scores of one row; the smaller id wins a tie."""
-    if len(scores) > most:
-        least = np.partition(scores, len(scores) - most)[len(scores) - most]
-        near = np.flatnonzero(scores >= least)
-    else:
-        near = np.arange(len(scores))
-    return near[np.lexsort((ids[near], -scores[near]))[:most]]
+def _best(scores: np.ndarray, ids: np.ndarray, most: int) -> np.ndarray:
+    """For each row, the columns of its ``most`` largest scores in any order; the smaller id wins a tie.
+
+    ``ids`` holds the id behind each score. Rows have at least ``most`` columns.
+    """
+    best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
+    taken = np.take_along_axis(scores, best, axis=1)
+    last = taken.min(axis=1, keepdims=True)
+    tied = (scores == last).sum(axis=1) > (taken == last).sum(axis=1)
+    for row in np.flatnonzero(tied & np.isfinite(last[:, 0])):
+        best[row] = np.lexsort((ids[row], -scores[row]))[:most]
+    return best
 
 
 def _visits(tree: Tree, filed: DataFrame, queries: DataFrame, k: int, recall: float) -> int:
@@ -143,9 +154,11 @@ def _visits(tree: Tree, filed: DataFrame, queries: DataFrame, k: int, recall: fl
         for batch in batches:
             if len(batch):
                 ids, leaf = batch["first_id"].to_numpy(), batch["leaf"].to_numpy()
-                for q, scores in enumerate(asked @ _matrix(batch["embedding"]).T):
-                    near = _top(scores, ids, k)
-                    yield pd.DataFrame({"q": q, "leaf": leaf[near], "id": ids[near], "score": scores[near]})
+                scores = asked @ _matrix(batch["embedding"]).T
+                near = _best(scores, np.broadcast_to(ids, scores.shape), min(k, len(ids)))
+                q = np.repeat(np.arange(len(asked)), near.shape[1])
+                at = near.ravel()
+                yield pd.DataFrame({"q": q, "leaf": leaf[at], "id": ids[at], "score": scores[q, at]})
 
     nearest = Window.partitionBy("q").orderBy(F.desc("score"), "id")
     true = (
@@ -157,6 +170,51 @@ def _visits(tree: Tree, filed: DataFrame, queries: DataFrame, k: int, recall: fl
     return needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))]
 
 
+def _tiles(leaf_sizes: dict[int, int], most: int) -> dict[int, tuple[int, int]]:
+    """The first tile of each leaf and how many it takes.
+
+    Leaves that follow each other in the tree share a tile while it holds at most ``most``
+    vectors; a larger leaf is dealt over tiles of its own.
+    """
+    tiles, tile, held = {}, 0, 0
+    for leaf, size in sorted(leaf_sizes.items()):
+        if held and held + size > most:
+            tile, held = tile + 1, 0
+        parts = -(-size // most)
+        tiles[leaf] = (tile, parts)
+        if parts > 1:
+            tile += parts
+        else:
+            held += size
+    return tiles
+
+
+def _compare_tile(asked: pd.DataFrame, held: pd.DataFrame, most: int) -> pd.DataFrame:
+    """The ``most`` nearest of the ``held`` vectors for each query, among the leaves it visits."""
+    if not len(asked) or not len(held):
+        return pd.DataFrame({"query": [], "near": []})
+    held = held.sort_values("leaf")
+    ids, copies, vectors = held["first_id"].to_numpy(), held["ids"].tolist(), _matrix(held["embedding"])
+    leaves, starts = np.unique(held["leaf"].to_numpy(), return_index=True)
+    queries = _matrix(asked["vector"])
+    visitor = np.repeat(np.arange(len(asked)), asked["leaves"].map(len))
+    visited = np.concatenate(asked["leaves"].tolist())
+    scores = np.full((len(asked), most), -np.inf)
+    places = np.zeros((len(asked), most), dtype=np.int64)
+    for leaf, start, end in zip(leaves, starts, [*starts[1:], len(held)]):
+        who = visitor[visited == leaf]
+        both = np.hstack([scores[who], queries[who] @ vectors[start:end].T])
+        where = np.hstack([places[who], np.broadcast_to(np.arange(start, end), (len(who), end - start))])
+        best = _best(both, ids[where], most)
+        scores[who], places[who] = np.take_along_axis(both, best, 1), np.take_along_axis(where, best, 1)
+    near = []
+    for row_scores, row_places in zip(scores.tolist(), places.tolist()):
+        found = [(s, v) for s, at in zip(row_scores, row_places) if s > -np.inf for v in copies[at]]
+        found.sort(key=lambda x: (-x[0], x[1]))
+        near.append([{"score": s, "vec_id": v} for s, v in found[:most]])
+    return pd.DataFrame({"query": asked["query"], "near": near})
+
+
 def nearest_neighbours(
     vectors: DataFrame, is_query: F.Column, k: int = NEIGHBOURS, recall: float = RECALL
 ) -> DataFrame:
@@ -193,7 +251,8 @@ def nearest_neighbours(
     filed = written(distinct.mapInPandas(file, f"{fields}, leaf long"), "neighbour-leaves")
     # At most one row per leaf, and leaves are fewer than the training vectors.
     sizes = filed.groupBy("leaf").agg(F.count("*").alias("vectors"), F.sum(F.size("ids")).alias("ids")).toPandas()
-    parts = {leaf: -(-int(v) // LEAF_PART) for leaf, v in zip(sizes["leaf"], sizes["vectors"])}
+    width = len(sample["embedding"][0])
+    tiles = _tiles({int(a): int(b) for a, b in zip(sizes["leaf"], sizes["vectors"])}, max(1, TILE_VALUES // width))
     ids_in = dict(zip(sizes["leaf"], sizes["ids"]))
 
     asking = rows.where(is_query).join(distinct.select("embedding", "first_id"), "embedding").select("vec_id", "first_id")
@@ -205,42 +264,40 @@ def nearest_neighbours(
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for query, vector in zip(batch["first_id"], batch["embedding"]):
-                bins, seen = [], 0
+                bins, seen = {}, 0
                 for i, leaf in enumerate(tree.best_bins(np.asarray(vector, dtype=np.float64))):
                     if i >= visits and seen > k:
                         break
                     seen += ids_in.get(leaf, 0)
-                    bins += [(leaf, part) for part in range(parts.get(leaf, 0))]
-                out = pd.DataFrame(bins, columns=["leaf", "part"])
-                yield out.assign(query=query, vector=[vector] * len(out))
-
-    def compare(key: tuple, asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(asked) and len(held):
-            ids, copies, matrix = held["first_id"].to_numpy(), held["ids"].tolist(), _matrix(held["embedding"]).T
-            for first in range(0, len(asked), 256):
-                block = asked.iloc[first : first + 256]
-                for query, scores in zip(block["query"], _matrix(block["vector"]) @ matrix):
-                    near = _top(scores, ids, k + 1)
-                    found.append((query, scores[near], [copies[i] for i in near]))
-        rows = [
-            (query, vec_id, score)
-            for query, scores, ids in found
-            for score, vec_id in sorted(((s, v) for s, c in zip(scores, ids) for v in c), key=lambda x: (-x[0], x[1]))[: k + 1]
-        ]
-        return pd.DataFrame(rows, columns=["query", "vec_id", "score"])
+                    first, parts = tiles.get(leaf, (0, 0))
+                    for tile in range(first, first + parts):
+                        bins.setdefault(tile, []).append(leaf)
+                rows += [(query, vector, tile, leaves) for tile, leaves in bins.items()]
+            yield pd.DataFrame(rows, columns=["query", "vector", "tile", "leaves"])
 
     kind = distinct.schema["embedding"].dataType.simpleString()
-    routed = queries.mapInPandas(route, f"leaf long, part int, query long, vector {kind}")
-    # The number of parts of a leaf, as a bounded lookup table.
-    part_table = spark.createDataFrame([(int(a), b) for a, b in parts.items()], "leaf long, parts int")
-    held = filed.join(F.broadcast(part_table), "leaf").withColumn(
-        "part", F.pmod(F.xxhash64("first_id"), "parts").cast("int")
+    routed = written(
+        queries.mapInPandas(route, f"query long, vector {kind}, tile int, leaves array<long>"), "neighbour-routes"
+    )
+    # One row for each tile, as a small lookup table, and one for each leaf.
+    slices = routed.groupBy("tile").agg(F.ceil(F.count("*") / SLICE_QUERIES).cast("int").alias("slices"))
+    tile_table = spark.createDataFrame([(a, *b) for a, b in tiles.items()], "leaf long, first int, parts int")
+    held = (
+        filed.join(F.broadcast(tile_table), "leaf")
+        .withColumn("tile", F.col("first") + F.pmod(F.xxhash64("first_id"), "parts").cast("int"))
+        .join(F.broadcast(slices), "tile")
+        .select("tile", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "leaf", "first_id", "ids", "embedding")
     )
+    asked = routed.join(F.broadcast(slices), "tile").withColumn("slice", F.pmod(F.xxhash64("query"), "slices").cast("int"))
     found = (
-        routed.groupBy("leaf", "part").cogroup(held.groupBy("leaf", "part"))
-        .applyInPandas(compare, "query long, vec_id long, score double")
+        asked.groupBy("tile", "slice").cogroup(held.groupBy("tile", "slice"))
+        .applyInPandas(
+            lambda asked, held: _compare_tile(asked, held, k + 1),
+            "query long, near array<struct<score: double, vec_id: long>>",
+        )
+        .select("query", F.inline("near"))
     )
     nearest = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     best = (

@@ -277,6 +277,31 @@ def test_neighbours_agree_with_brute_force(spark, sf001):
     assert len(got) == 20 * (ids % 20 == 0).sum() and hits >= 0.9 * len(got)
 
 
+def test_all_leaves_give_the_exact_neighbours_whatever_the_tiles(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.integers(-3, 4, (900, 6)).astype(float)  # small whole numbers: many equal scores and vectors
+    x[0] = 1
+    rows = [(i, v) for i, v in enumerate(x.tolist())]
+    table = spark.createDataFrame(rows + rows[:50], "vec_id long, embedding array<double>").withColumn("leaf", F.lit("x"))
+    monkeypatch.setattr(neighbours, "LEAF_VECTORS", 60)
+    monkeypatch.setattr(neighbours, "TILE_VALUES", 6 * 50)
+    monkeypatch.setattr(neighbours, "SLICE_QUERIES", 7)
+    got = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=9, recall=1.0).toPandas()
+    used = np.flatnonzero(x.any(axis=1))
+    hits = 0
+    for q in [i for i in used if i % 20 == 0]:
+        scores = x[used] @ x[q]
+        true = [(int(used[i]), scores[i]) for i in np.lexsort((used, -scores)) if used[i] != q][:9]
+        part = got[got["query_id"] == q].sort_values("rank")
+        hits += list(zip(part["vec_id"], part["score"])) == true
+    assert hits == sum(i % 20 == 0 for i in used)
+
+
+def test_no_vectors_have_no_neighbours(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert neighbours.nearest_neighbours(none, F.col("vec_id") == 1).count() == 0
+
+
 def test_equal_vectors_are_ordered_by_id(spark):
     rows = [(i, [1.0, 0.0]) for i in range(50)]
     got = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 3)
