@@ -393,3 +393,24 @@ def test_stages_take_odd_rows_and_empty_tables(spark, sf001, odd_documents, empt
         assert set(ids) == (set() if empty else {None, 1, 2, 3, 4, 5}), name
         assert name != "near_duplicates" or len(ids) == len(set(ids))
     assert (corpus_pipeline.pack_sequences(spark, docs, sf001).count() == 0) == empty
+
+
+def test_documents_without_an_id_pass_no_stage_unseen(spark, sf001):
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").where("length(text) > 80").first()["text"]
+    whole, passage = words(40, 120), words(41, 80)
+    rows = [(None, whole), (7, whole), (None, whole), (8, words(42, 60) + " " + passage),
+            (None, words(43, 60) + " " + passage), (None, words(44, 50) + " " + item), (None, words(45, 50)), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "site", None) for i, t in rows], DOCUMENT)
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, sf001).collect()
+    assert [r["doc_id"] for r in once if r["text"] == whole] == [7] and len(once) == len(rows) - 2
+    cut = {r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, sf001).collect()}
+    assert sum(passage[-60:] in t for t in cut if t) == 1
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, sf001).collect()
+    assert len(clean) == len(rows) - 1 and not any(item in (r["text"] or "") for r in clean)
+    assert sorted(r["doc_id"] for r in clean if r["doc_id"] is not None) == [7, 8]
+
+
+def test_documents_keep_a_missing_id_when_no_larger_one_is_left(spark, sf001):
+    docs = spark.createDataFrame([(2**63 - 1, "a", "en", "s", 1), (None, "b", "en", "s", 1)], DOCUMENT)
+    out = corpus_pipeline.drop_near_duplicates(spark, docs, sf001).collect()
+    assert {r["doc_id"] for r in out} == {2**63 - 1, None}
