@@ -124,6 +124,8 @@ def forest_run(
         known, run = _RUNS.get(key, (None, None))
         if fresh or enriched_table is not None or known != state:
             run = _fit(spark, tables_dir, params, enriched_table)
+            # Only the latest forest is kept: each holds its trees in the driver's memory.
+            _RUNS.clear()
             _RUNS[key] = state, run
         return run
 
