@@ -13,40 +13,54 @@ from rxfield.functions.nulls import text_or_zero
 DIMENSIONS = ["month", "therapeutic_area", "geographic_area", "specialty"]
 
 
+#: Sales that one task multiplies by levels, so its memory stays the same however many there are.
+SALES_TOGETHER = 100_000
+
+
 def dashboard_cube(sales: DataFrame, products: DataFrame, territories: DataFrame, hcps: DataFrame) -> DataFrame:
     """Sales, rows and distinct HCPs by month, areas and specialty, with all sixteen levels of subtotals.
 
     NULL in a column means all its values together; a missing value is the text '0', and
     sales without a date only count where all months are taken together.
 
-    Sales are reduced to one row for each HCP, month and areas before they are
-    multiplied by levels. As an HCP has one specialty, the eight levels over the other
-    columns count each HCP once, and adding up their specialties gives the other eight.
+    Sales are reduced to one row for each HCP, month and areas, and an HCP's rows meet in
+    one task before they are multiplied by levels, so none of those rows is shuffled. As an
+    HCP has one specialty, the eight levels over the other columns count each HCP once, and
+    adding up their specialties gives the other eight.
     """
-    base = ["month", "therapeutic_area", "geographic_area"]
+    base = {"month": "date", "therapeutic_area": "string", "geographic_area": "string"}
+    tasks = max(1, -(-sales.count() // SALES_TOGETHER))
     by_hcp = (
         sales.join(products.select("product_id", "therapeutic_area"), "product_id", "left")
         .join(territories.select("territory_id", "geographic_area"), "territory_id", "left")
-        .groupBy(
+        .select(
             month_start("sale_date").alias("month"),
             text_or_zero("therapeutic_area").alias("therapeutic_area"),
             text_or_zero("geographic_area").alias("geographic_area"),
             F.coalesce("hcp_id", F.lit(0)).alias("hcp_id"),
+            "sale_amount",
         )
+        .repartition(tasks, *base, "hcp_id")
+        .groupBy(*base, "hcp_id")
         .agg(F.sum("sale_amount").alias("total"), F.count(F.lit(1)).alias("n_sales"))
+        .repartition(tasks, "hcp_id")
         .join(hcps.select("hcp_id", "specialty"), "hcp_id", "left")
         .withColumn("specialty", text_or_zero("specialty"))
     )
-    levels = [[*kept, "specialty", "hcp_id"] for n in range(4) for kept in combinations(base, n)]
-    each_hcp = (
-        by_hcp.groupingSets(levels, *base, "specialty", "hcp_id")
-        .agg(
-            F.sum("total").alias("total"),
-            F.sum("n_sales").alias("n_sales"),
-            F.grouping_id(*base, "specialty", "hcp_id").alias("level"),
-            F.grouping("month").alias("all_months"),
+    levels = [
+        F.struct(
+            F.lit(i).alias("level"),
+            F.lit("month" not in kept).alias("all_months"),
+            *[(F.col(c) if c in kept else F.lit(None).cast(kind)).alias(c) for c, kind in base.items()],
         )
-        .where("all_months = 1 or month is not null")
+        for i, kept in enumerate(kept for n in range(4) for kept in combinations(base, n))
+    ]
+    each_hcp = (
+        by_hcp.select("hcp_id", "specialty", "total", "n_sales", F.explode(F.array(*levels)).alias("at"))
+        .select("hcp_id", "specialty", "total", "n_sales", "at.*")
+        .where("all_months or month is not null")
+        .groupBy("hcp_id", "specialty", "level", *base)
+        .agg(F.sum("total").alias("total"), F.sum("n_sales").alias("n_sales"))
     )
     fixed = ["level", *base]
     return (

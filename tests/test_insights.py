@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from rxfield.operators import allocation, cube, engagement, insights, timeline
@@ -59,3 +61,14 @@ def test_rep_reach_estimates_within_bounds(spark, request, which):
     r = joined.agg(F.max(err_p), F.avg(err_p), F.max(err_h), F.avg(err_h)).first()
     assert r[0] <= 0.10 and r[2] <= 0.10 and r[1] <= 0.03 and r[3] <= 0.03
     assert joined.where(approx.total_sales != exact.total_sales).count() == 0
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cube_deals_its_rows_by_their_number(spark, sf001, monkeypatch):
+    # 3,036 sales, 100 to a task, before they are multiplied by levels.
+    monkeypatch.setattr(cube, "SALES_TOGETHER", 100)
+    plan = plan_of(jobs.dashboard_cube(spark, sf001))
+    assert re.search(r"hashpartitioning\(hcp_id#\w+, 31\)", plan)
