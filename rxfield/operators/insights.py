@@ -8,6 +8,8 @@ per-group limit before the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -237,16 +239,19 @@ def rep_region_sales(sales: DataFrame, sales_reps: DataFrame) -> DataFrame:
 
 
 def rep_reach_approx(sales: DataFrame, sales_reps: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per known representative: exact sales and HyperLogLog++ estimates of distinct products and HCPs.
+    """Per known representative: exact sales and HyperLogLog estimates of distinct products and HCPs.
 
-    One aggregation with fixed-size sketches per group, no distinct-pair shuffle.
+    One aggregation with a sketch per group, no distinct-pair shuffle. A sketch starts as a
+    short list and grows with what it has seen, so many small groups need little memory.
+    ``rsd`` is the largest relative standard error.
     """
+    size = math.ceil(2 * math.log2(1.04 / rsd))
     per_rep = sales.select(
         key_or_zero("sales_rep_id"), key_or_zero("product_id"), key_or_zero("hcp_id"), "sale_amount"
     ).groupBy("sales_rep_id").agg(
         money_sum().alias("total_sales"),
-        F.approx_count_distinct("product_id", rsd).alias("approx_products"),
-        F.approx_count_distinct("hcp_id", rsd).alias("approx_hcps"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("product_id", size)).alias("approx_products"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("hcp_id", size)).alias("approx_hcps"),
     )
     return per_rep.join(sales_reps.select("sales_rep_id"), "sales_rep_id", "left_semi")
 

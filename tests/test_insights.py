@@ -72,3 +72,9 @@ def test_cube_deals_its_rows_by_their_number(spark, sf001, monkeypatch):
     monkeypatch.setattr(cube, "SALES_TOGETHER", 100)
     plan = plan_of(jobs.dashboard_cube(spark, sf001))
     assert re.search(r"hashpartitioning\(hcp_id#\w+, 31\)", plan)
+
+
+def test_rep_reach_keeps_sketches_that_grow_with_their_group(spark, sf001):
+    plan = plan_of(jobs.rep_reach_approx(spark, sf001))
+    # Sketches in a plain HashAggregate take their full size for every representative.
+    assert "ObjectHashAggregate" in plan and " HashAggregate" not in plan
