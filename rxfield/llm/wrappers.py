@@ -6,11 +6,11 @@ without alternatives over such slots: runs that repeat become repeated groups, a
 slots that one stream has and the other lacks become optional groups. Wrappers are
 aligned two at a time, first among pages of equal structure in a task, then over the host.
 
-Every group also gathers how much text and how many links it holds, whether it usually lies
-beside the element that holds most of its page, and a sample of its pages' texts. Groups of links
-and groups that usually lie beside the main element are not the article. The sample tells which
-texts of a slot are fixed, inside article elements too. A page's text is what its stream puts into the other
-groups, without fixed texts and without elements whose names mark the frame around the article.
+Every group also gathers how much text and how many links it holds, and whether it usually lies
+beside the element that holds most of its page. Groups of links and groups that usually lie beside
+the main element are not the article. Counts over all pages of a host tell which texts of a slot are
+fixed, inside article elements too. A page's text is what its stream puts into the other groups,
+without fixed texts and without elements whose names mark the frame around the article.
 """
 
 from __future__ import annotations
@@ -152,12 +152,9 @@ def repeated_groups(slots: list[str], longest: int = 6) -> list[tuple[int, int]]
 
 
 def _group(unit: list[str], repeated: bool) -> dict:
-    return {"unit": unit, "optional": False, "repeated": repeated, "chars": 0, "linked": 0, "beside": 0, "texts": []}
+    return {"unit": unit, "optional": False, "repeated": repeated, "chars": 0, "linked": 0, "beside": 0}
 
 
-#: Pages of which a group remembers the texts. They are those with the lowest hashes, so an even
-#: sample of all its pages, whatever the order in which wrappers are merged.
-PAGES_KEPT = 32
 #: A text recurs if at least this share of the pages with its slot, and so many of them, carry it.
 RECURRING_SHARE = 0.25
 RECURRING_PAGES = 4
@@ -166,26 +163,29 @@ RECURRING_PAGES = 4
 FIXED_SHARE = 0.75
 
 
-def _sample(*texts: list) -> list:
-    """The texts of the pages with the lowest hashes, each page once."""
-    pages: dict[int, list[int]] = {}
-    for page, hashes in sorted(t for part in texts for t in part):
-        pages.setdefault(page, hashes)
-        if len(pages) == PAGES_KEPT:
-            break
-    return [[*t] for t in pages.items()]
-
-
 def _add(into: dict, more: dict) -> None:
     for k in ("chars", "linked", "beside"):
         into[k] += more[k]
-    into["texts"] = _sample(into["texts"], more["texts"])
 
 
 def _text_hash(text: str) -> int:
     return zlib.crc32(text.encode("utf-8", "replace"))
 
 
+def _mark(block: Block) -> int:
+    """A block's slot, in the upper half, and its text."""
+    return (_text_hash(block[0]) & 0x7FFFFFFF) << 32 | _text_hash(block[1])
+
+
+def page_marks(blocks: list[Block], outside: list[bool]) -> tuple[int, list[int]]:
+    """A page's hash and the marks of its blocks.
+
+    The hash is that of its text outside the frame, so copies of a page count once.
+    """
+    page = _text_hash(" ".join(b[1] for b, is_outside in zip(blocks, outside) if is_outside))
+    return page, sorted({_mark(b) for b in blocks})
+
+
 #: The main element of a page is the innermost one that holds at least this share of its text.
 MAIN_SHARE = 0.75
 
@@ -216,20 +216,16 @@ def beside_main(blocks: list[Block], outside: list[bool]) -> list[bool]:
     return [bool(main) and not f"{path}/".startswith(f"{main}/") for path, _, _ in blocks]
 
 
-def page_wrapper(blocks: list[Block]) -> list[dict]:
-    """The wrapper that fits one page.
-
-    The page is known by the hash of its text outside the frame, so copies of a page count once.
-    """
-    slots, outside, out, at = [b[0] for b in blocks], outside_frame(blocks), [], 0
+def page_wrapper(blocks: list[Block], outside: list[bool] | None = None) -> list[dict]:
+    """The wrapper that fits one page. ``outside`` is that of :func:`outside_frame`, if it is known."""
+    outside = outside_frame(blocks) if outside is None else outside
+    slots, out, at = [b[0] for b in blocks], [], 0
     # The main element of a long page stands out more, so its size is what a page's vote weighs.
     beside, size = beside_main(blocks, outside), sum(len(b[1]) for b in blocks)
-    page = _text_hash(" ".join(b[1] for b, is_outside in zip(blocks, outside) if is_outside))
     for unit, run in repeated_groups(slots):
         group, part = _group(slots[at : at + unit], run > unit), blocks[at : at + run]
         group.update(chars=sum(len(b[1]) for b in part), linked=sum(b[2] for b in part),
-                     beside=size if all(beside[at : at + run]) else -size,
-                     texts=[[page, [_text_hash(b[1]) for b in part]]])
+                     beside=size if all(beside[at : at + run]) else -size)
         out.append(group)
         at += run
     return out
@@ -322,35 +318,30 @@ def _is_title(path: str) -> bool:
     return path.rsplit("/", 1)[-1].split(".")[0] == "h1" and _in_article(path)
 
 
-def settle(wrapper: list[dict]) -> list[dict]:
-    """A host's wrapper with the fixed texts of its slots in place of the texts of single pages.
+def fixed_texts(marks: DataFrame) -> DataFrame:
+    """The marks of every host's fixed texts, counted over all of its pages: host, fixed.
 
-    Alignment may spread a slot over several groups, so it is judged over all of them. Pages
-    with another text in a fixed slot keep theirs.
+    Pages with another text in a fixed slot keep theirs.
     """
-    slots: dict[str, dict[int, set[int]]] = {}
-    for g in wrapper:
-        for page, hashes in g["texts"]:
-            for i, text in enumerate(hashes):
-                slots.setdefault(g["unit"][i % len(g["unit"])], {}).setdefault(page, set()).add(text)
-    fixed = {}
-    for slot, pages in slots.items():
-        # Every group knows its pages with the lowest hashes, so all texts of these are known.
-        sample = sorted(pages)[:PAGES_KEPT]
-        times = Counter(text for page in sample for text in pages[page])
-        least = max(RECURRING_PAGES, RECURRING_SHARE * len(sample))
-        recurring = {text for text, n in times.items() if n >= least}
-        if sum(pages[page] <= recurring for page in sample) >= FIXED_SHARE * len(sample):
-            fixed[slot] = sorted(recurring)
-    return [
-        {k: v for k, v in g.items() if k != "texts"} | {"fixed": [fixed.get(slot, []) for slot in g["unit"]]}
-        for g in wrapper
-    ]
+    pages = written(marks.groupBy("host", "page").agg(F.min("marks").alias("marks")), "page_marks")
 
+    def slots(of: F.Column) -> F.Column:
+        return F.explode(F.array_distinct(F.transform(of, lambda mark: F.shiftright(mark, 32)))).alias("slot")
 
-def fixed_texts(wrapper: list[dict]) -> set[tuple[str, int]]:
-    """The slots and hashes of a settled wrapper's fixed texts."""
-    return {(slot, text) for g in wrapper for slot, texts in zip(g["unit"], g["fixed"]) for text in texts}
+    holding = pages.select("host", slots(F.col("marks"))).groupBy("host", "slot").agg(F.count("*").alias("pages"))
+    times = pages.select("host", F.explode("marks").alias("mark")).groupBy("host", "mark").agg(F.count("*").alias("times"))
+    recurring = written(
+        times.withColumn("slot", F.shiftright("mark", 32)).join(holding, ["host", "slot"])
+        .where(F.col("times") >= F.greatest(F.lit(RECURRING_PAGES), RECURRING_SHARE * F.col("pages"))),
+        "recurring_texts",
+    )
+    by_host = recurring.groupBy("host").agg(F.collect_list("mark").alias("recurring"))
+    other = pages.join(by_host, "host").select("host", slots(F.array_except("marks", "recurring")))
+    other = other.groupBy("host", "slot").agg(F.count("*").alias("other"))
+    fixed = recurring.join(other, ["host", "slot"], "left").where(
+        F.col("pages") - F.coalesce("other", F.lit(0)) >= FIXED_SHARE * F.col("pages")
+    )
+    return fixed.groupBy("host").agg(F.sort_array(F.collect_list("mark")).alias("fixed"))
 
 
 def article_groups(wrapper: list[dict]) -> list[bool]:
@@ -364,7 +355,7 @@ def article_groups(wrapper: list[dict]) -> list[bool]:
     ]
 
 
-def main_text(blocks: list[Block], wrapper: list[dict], article: list[bool], fixed: set[tuple[str, int]]) -> str:
+def main_text(blocks: list[Block], wrapper: list[dict], article: list[bool], fixed: set[int]) -> str:
     """The article's blocks in page order, joined by spaces, without the frame and fixed texts.
 
     If the page has text in an article element, blocks elsewhere do not count. An article
@@ -384,7 +375,7 @@ def main_text(blocks: list[Block], wrapper: list[dict], article: list[bool], fix
     taken = [take for take, (_, run) in zip(chosen, runs) for _ in range(run)]
     found = [b for b, take, outside in zip(blocks, taken, outside_frame(blocks)) if take and outside]
     inside = [b for b in found if _in_article(b[0])]
-    changing = [b for b in inside or found if _is_title(b[0]) or (b[0], _text_hash(b[1])) not in fixed]
+    changing = [b for b in inside or found if _is_title(b[0]) or _mark(b) not in fixed]
     return " ".join(b[1] for b in changing or inside)
 
 
@@ -413,7 +404,7 @@ def in_parts(wrappers: DataFrame) -> DataFrame:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper for every host, from all of its pages: host, wrapper (JSON).
+    """One wrapper for every host, from all of its pages: host, wrapper (JSON), fixed (marks of fixed texts).
 
     The wrappers of a large host are merged in rounds, so no task holds all of them.
     """
@@ -421,30 +412,35 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def by_structure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen: dict[tuple, list[dict]] = {}
+            marks = []
             for host, html in zip(batch["host"], batch["html"]):
-                wrapper = page_wrapper(page_blocks(html))
+                blocks = page_blocks(html)
+                outside = outside_frame(blocks)
+                marks.append((host, None, *page_marks(blocks, outside)))
+                wrapper = page_wrapper(blocks, outside)
                 key = (host, *((*g["unit"], g["repeated"]) for g in wrapper))
                 if key in seen:
                     for old, new in zip(seen[key], wrapper):
                         _add(old, new)
                 else:
                     seen[key] = wrapper
-            yield pd.DataFrame([(k[0], json.dumps(w)) for k, w in seen.items()], columns=["host", "wrapper"])
+            wrappers = [(k[0], json.dumps(w), None, None) for k, w in seen.items()]
+            for rows in (wrappers, marks):
+                yield pd.DataFrame(rows, columns=["host", "wrapper", "page", "marks"])
 
     def merge_part(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([(key[0], json.dumps(_merged(rows)))], columns=["host", "wrapper"])
 
-    def merge_host(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([(key[0], json.dumps(settle(_merged(rows))))], columns=["host", "wrapper"])
-
     streams = pages.select(_host().alias("host"), F.col("html").cast("string")).mapInPandas(
-        by_structure, "host string, wrapper string"
+        by_structure, "host string, wrapper string, page long, marks array<long>"
     )
-    parts = written(streams, "wrappers")
+    streams = written(streams, "wrappers")
+    fixed = fixed_texts(streams.where("page is not null"))
+    parts = streams.where("wrapper is not null").select("host", "wrapper")
     while (parts.groupBy("host").count().agg(F.max("count")).first()[0] or 0) > MERGED_AT_ONCE:
         merged = in_parts(parts).groupBy("host", "part").applyInPandas(merge_part, "host string, wrapper string")
         parts = written(merged, "wrappers")
-    return parts.groupBy("host").applyInPandas(merge_host, "host string, wrapper string")
+    return parts.groupBy("host").applyInPandas(merge_part, "host string, wrapper string").join(fixed, "host", "left")
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -458,16 +454,16 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
         wrappers = written(infer_wrappers(pages), "wrappers")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, tuple[list[dict], list[bool], set[tuple[str, int]]]] = {}
+        known: dict[str, tuple[list[dict], list[bool], set[int]]] = {}
         for batch in batches:
             texts = []
-            for html, stored in zip(batch["html"], batch["wrapper"]):
-                if stored not in known:
+            for host, html, stored, fixed in zip(*(batch[c] for c in ("host", "html", "wrapper", "fixed"))):
+                if host not in known:
                     if len(known) > 1000:
                         known.clear()
                     wrapper = json.loads(stored or "[]")
-                    known[stored] = wrapper, article_groups(wrapper), fixed_texts(wrapper)
-                texts.append(main_text(page_blocks(html), *known[stored]))
+                    known[host] = wrapper, article_groups(wrapper), set() if fixed is None else {*map(int, fixed)}
+                texts.append(main_text(page_blocks(html), *known[host]))
             yield pd.DataFrame({"page_id": batch["page_id"].astype("Int64"), "url": batch["url"], "text": texts})
 
     rows = pages.select(

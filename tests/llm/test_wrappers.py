@@ -68,6 +68,17 @@ def test_shared_title_stays_and_fixed_notes_go(spark):
     assert found == {i: f"Weekly report Week {i} went well, says number {i}." for i in range(12)}
 
 
+def test_fixed_notes_are_counted_over_all_pages(spark):
+    # Made-up hosts with two notes that lie on 28 % and 72 % of their pages, so both recur.
+    page = '<article><h1>Report</h1><p>Week {0} went well, says number {0}.</p><p class="legal">{1}</p></article>'
+    rows = [
+        (h * 1000 + i, f"https://{h}.example/{i}", page.format(h * 1000 + i, "Rights reserved" if i % 25 < 7 else "No warranty"))
+        for h in range(8) for i in range(200)
+    ]
+    found = texts(extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")))
+    assert found == {i: f"Report Week {i} went well, says number {i}." for i, _, _ in rows}
+
+
 def test_odd_rows(spark):
     long = "word " * 400_000
     rows = [
