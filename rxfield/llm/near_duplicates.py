@@ -165,13 +165,16 @@ def _stored_runs(ids: DataFrame, docs: DataFrame) -> DataFrame:
             yield batch
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
-    texts = texts.join(ids.distinct(), "id", "left_semi")
+    texts = _only(texts, ids)
     return written(texts.mapInPandas(bags, "id long, runs binary"), "duplicate-runs")
 
 
-def _only(stored: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``stored`` for ``ids``; few ids are broadcast, and then nothing else is shuffled."""
-    return stored.join(ids.distinct(), "id", "left_semi")
+def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose ``id`` is in ``ids``; few ids are broadcast, and then nothing else is shuffled.
+
+    Spark knows how few they are before it plans the join, as they are written first.
+    """
+    return rows.join(written(ids.distinct(), "duplicate-ids"), "id", "left_semi")
 
 
 def verified(pairs: DataFrame, stored: DataFrame) -> DataFrame:

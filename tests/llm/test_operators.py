@@ -414,3 +414,13 @@ def test_documents_keep_a_missing_id_when_no_larger_one_is_left(spark, sf001):
     docs = spark.createDataFrame([(2**63 - 1, "a", "en", "s", 1), (None, "b", "en", "s", 1)], DOCUMENT)
     out = corpus_pipeline.drop_near_duplicates(spark, docs, sf001).collect()
     assert {r["doc_id"] for r in out} == {2**63 - 1, None}
+
+
+def test_few_candidates_do_not_shuffle_all_texts(spark):
+    rows = spark.range(100).selectExpr("id", "cast(id as string) as text")
+    # Spark cannot tell beforehand that only three ids are left.
+    few = spark.range(10**7).where("id % 4000000 = 7").select("id")
+    chosen = near_duplicates._only(rows, few)
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert [r.id for r in chosen.collect()] == [7]
