@@ -178,12 +178,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     again = written(counts.where("count > 1").select("run"), "passage-hashes")
     stored = docs.sparkSession.sparkContext.broadcast(hash_map(again))
     runs = written(usable.mapInPandas(located, "run long, doc_id long, start int, end int"), "passage-runs")
-    place = F.struct("doc_id", "start")
+    # Both uses read the same columns of the runs, so these are shuffled once.
+    runs = runs.repartition("run")
     repeated = (
-        runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("times"))
+        runs.groupBy("run").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count("*").alias("times"))
         .where("times > 1").select("run", "first")
     )
-    later = runs.join(repeated, "run").where(place != F.col("first"))
+    later = runs.join(repeated, "run").where("doc_id != first.doc_id or start != first.start")
     cuts = later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -209,11 +210,19 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
     NULL and empty texts stay as they are, as do rows with a NULL id. Repeated rows with
     the same id and text are one document, so neither loses text to the other. A text that
-    consists of repeated passages only becomes empty.
+    consists of repeated passages only becomes empty. Only texts that seem to lose something
+    are brought together with their ranges; the others never leave their task.
     """
     kept = written(repeated_passages(docs), "passages").select(
         F.col("doc_id").alias("__kept_id"), F.col("kept").alias("__kept")
     )
+    stored = docs.sparkSession.sparkContext.broadcast(hash_map(kept.select(F.xxhash64("__kept_id").alias("run"))))
+
+    def is_cut(hashes: pd.Series) -> pd.Series:
+        return pd.Series(in_map(stored.value, hashes.to_numpy()))
+
+    is_cut.__annotations__ = {"hashes": pd.Series, "return": pd.Series}
+    seems_cut = F.pandas_udf(is_cut, "boolean")(F.xxhash64(docs["doc_id"].cast("long")))
 
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
         rest = [
@@ -224,11 +233,13 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
     # Type hints are given here because annotations are kept as text in this module.
     cut.__annotations__ = {"texts": pd.Series, "ranges": pd.Series, "return": pd.Series}
-    return (
-        docs.join(kept, docs["doc_id"].cast("long") == F.col("__kept_id"), "left")
+    changed = (
+        docs.where(seems_cut)
+        .join(kept, docs["doc_id"].cast("long") == F.col("__kept_id"), "left")
         .withColumn("text", F.pandas_udf(cut, "string")(F.col("text").cast("string"), F.col("__kept")))
         .drop("__kept_id", "__kept")
     )
+    return docs.where(~seems_cut).withColumn("text", F.col("text").cast("string")).unionByName(changed)
 
 
 def deduplicated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

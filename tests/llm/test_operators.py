@@ -215,6 +215,23 @@ def test_cuts_equal_those_of_a_plain_count_of_runs(spark, monkeypatch, most_bits
     assert expected != texts
 
 
+def test_texts_without_repeated_passages_are_not_shuffled(spark):
+    """Made-up words; two of 40 documents share a passage."""
+    passage = words(99, 56)
+    texts = [words(i, 60) + ("\n" + passage if i in (3, 7) else "") for i in range(40)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = passages.without_repeated_passages(documents(spark, texts))
+        sides = result._jdf.queryExecution().sparkPlan().children()
+        whole, changed = sides.apply(0).toString(), sides.apply(1).toString()
+        got = [r["text"] for r in result.orderBy("doc_id").collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Join" not in whole and "Join" in changed
+    assert [i for i, (new, old) in enumerate(zip(got, texts)) if new != old] == [7]
+
+
 def test_passages_without_marks_are_found_in_any_script(spark):
     """Made-up passages inside long clauses, after a different number of other words each time."""
     rng = np.random.default_rng(7)
